@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 TABLE_NAMES = (
     "libraries", "library_records", "audio_files", "playlist_files", "credit_catalog", "credit_rules",
@@ -25,6 +27,12 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """A UTC wall-clock time as an instant, independent of the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
+
+
 class Tables:
     """Lazy readers for the input tables under one root folder."""
 
@@ -33,7 +41,10 @@ class Tables:
         self.root = root
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.root, name))
+        """The table with UTC wall-clock columns (``timestamp_ntz``) as instants (``timestamp``)."""
+        df = self.spark.read.parquet(table_path(self.root, name))
+        ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+        return df.withColumns({c: utc_instant(F.col(c)) for c in ntz}) if ntz else df
 
     @property
     def libraries(self) -> DataFrame:
