@@ -16,6 +16,8 @@ from tracksmith.operators import matching as M
 from tracksmith.operators.ranking import number_within_groups, top_k_per_group
 from tracksmith.plans.pipeline import LibraryPipeline
 from tracksmith.schemas import TRACK_COLUMNS
+from tracksmith.session import shared_dir
+from tracksmith.sources.catalog import catalog_csv_round_trip
 from tracksmith.sources import audio as A
 from tracksmith.sources import library as L
 
@@ -157,3 +159,9 @@ def enrich_playlists(spark: SparkSession, root: str) -> DataFrame:
     """Playlist entries joined to published rows by title, album artist and album."""
     return LibraryPipeline(spark, root).playlist_tracks
 
+
+
+def import_catalog_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The catalog written as header-less CSV in several appends and read back with declared types."""
+    target = path or shared_dir(spark, "catalog_csv")
+    return catalog_csv_round_trip(LibraryPipeline(spark, root).tables.credit_catalog, target)

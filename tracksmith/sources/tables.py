@@ -33,6 +33,12 @@ def utc_instant(wall_clock: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
 
 
+def as_instants(df: DataFrame) -> DataFrame:
+    """Convert every ``timestamp_ntz`` column (UTC wall clock) to ``timestamp``."""
+    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+    return df.withColumns({c: utc_instant(F.col(c)) for c in ntz}) if ntz else df
+
+
 class Tables:
     """Lazy readers for the input tables under one root folder."""
 
@@ -42,9 +48,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table with UTC wall-clock columns (``timestamp_ntz``) as instants (``timestamp``)."""
-        df = self.spark.read.parquet(table_path(self.root, name))
-        ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
-        return df.withColumns({c: utc_instant(F.col(c)) for c in ntz}) if ntz else df
+        return as_instants(self.spark.read.parquet(table_path(self.root, name)))
 
     @property
     def libraries(self) -> DataFrame:
