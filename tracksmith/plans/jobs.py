@@ -24,14 +24,16 @@ from tracksmith.sources import library as L
 TOP_TRACKS = 25
 TOP_RATING = 100
 
-# Order of published rows by popularity; track_id, title, album and path break ties.
-PLAY_ORDER = [
-    F.col("play_count").desc_nulls_last(),
-    F.col("track_id").asc_nulls_last(),
-    F.col("title").asc_nulls_last(),
-    F.col("album").asc_nulls_last(),
-    F.col("file_path").asc_nulls_last(),
-]
+
+def play_order() -> list:
+    """Order of published rows by popularity; track_id, title, album and path break ties."""
+    return [
+        F.col("play_count").desc_nulls_last(),
+        F.col("track_id").asc_nulls_last(),
+        F.col("title").asc_nulls_last(),
+        F.col("album").asc_nulls_last(),
+        F.col("file_path").asc_nulls_last(),
+    ]
 
 
 # Sources ----------------------------------------------------------------------
@@ -107,7 +109,7 @@ def unmatched_files(spark: SparkSession, root: str) -> DataFrame:
 def top_tracks_of(tracks: DataFrame, n: int = TOP_TRACKS, rating: int = TOP_RATING) -> DataFrame:
     """Per library, the ``n`` most-played rows rated ``rating``, numbered in ``rank``."""
     rated = tracks.where(F.col("rating") == rating)
-    return top_k_per_group(rated, ["library_id"], PLAY_ORDER, n, "rank").select(
+    return top_k_per_group(rated, ["library_id"], play_order(), n, "rank").select(
         F.col("rank").cast("int"), *TRACK_COLUMNS
     )
 
@@ -122,7 +124,7 @@ def rank_tracks_by_plays(spark: SparkSession, root: str) -> DataFrame:
     tracks = LibraryPipeline(spark, root).tracks.select(
         "library_id", "file_path", "track_id", "play_count", "title", "album"
     )
-    numbered = number_within_groups(tracks, ["library_id"], PLAY_ORDER, "position")
+    numbered = number_within_groups(tracks, ["library_id"], play_order(), "position")
     return numbered.select("library_id", "position", "file_path", "track_id", "play_count")
 
 

@@ -9,9 +9,14 @@ that each job composes the same definitions:
                                                                        ├─> new pairs ─> catalog
     playlist_files ──parse──> entries ─────────── enrich ──────────────┴─> artist / playlist rows
 
-Nothing is computed until an action runs. With ``persist=True`` the
-parsed inputs (the only Python stages) and the match are persisted, so a
-job that reads them several times decodes every file only once.
+Nothing is computed until an action runs. The parsed inputs (audio
+headers, export records, playlist files) are persisted with
+``MEMORY_AND_DISK``: the match reads them in several branches (strict
+join, anti join, fallback join), and persisting makes every file decode
+once instead of once per branch. Identical plans share one cache entry, so
+jobs run one after another in a session reuse the parsed inputs. With
+``persist=True`` the match itself is persisted as well, for jobs that
+write several tables from it.
 """
 
 from __future__ import annotations
@@ -42,6 +47,10 @@ class LibraryPipeline:
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
 
+    @staticmethod
+    def _parsed(df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     # Inputs ---------------------------------------------------------------
     @cached_property
     def rules(self) -> C.CreditRules:
@@ -55,7 +64,7 @@ class LibraryPipeline:
     # Audio ----------------------------------------------------------------
     @cached_property
     def parsed_audio(self) -> DataFrame:
-        return self._keep(A.parse_audio_files(self.tables.audio_files))
+        return self._parsed(A.parse_audio_files(self.tables.audio_files))
 
     @cached_property
     def file_tags(self) -> DataFrame:
@@ -68,7 +77,7 @@ class LibraryPipeline:
     # Library exports ------------------------------------------------------
     @cached_property
     def library_tracks(self) -> DataFrame:
-        return self._keep(L.read_library_tracks(self.tables.library_records))
+        return self._parsed(L.read_library_tracks(self.tables.library_records))
 
     @cached_property
     def record_rejects(self) -> DataFrame:
@@ -103,7 +112,7 @@ class LibraryPipeline:
     # Playlists ------------------------------------------------------------
     @cached_property
     def parsed_playlists(self) -> DataFrame:
-        return self._keep(PL.parse_playlist_files(self.tables.playlist_files))
+        return self._parsed(PL.parse_playlist_files(self.tables.playlist_files))
 
     @cached_property
     def playlist_entries(self) -> DataFrame:
