@@ -128,12 +128,35 @@ def fields(xml: Column | str) -> Column:
 
 
 def last_field(entries: Column, key: str) -> Column:
-    """struct<k, t, v> of the last entry named ``key`` (null when absent)."""
+    """struct<k, t, v> of the last entry named ``key`` in a triple array (null when absent)."""
     return F.try_element_at(F.filter(entries, lambda e: e["k"] == F.lit(key)), F.lit(-1))
 
 
+def field_map(entries: Column) -> Column:
+    """map<key, struct<t, v>>: each key's last value, entities decoded once per value.
+
+    Only records that repeat a key pay for the last-wins de-duplication.
+    """
+    keys = F.transform(entries, lambda e: e["k"])
+    last = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(dedup_last(entries))
+    return F.map_from_entries(
+        F.transform(
+            last,
+            lambda e: F.struct(
+                e["k"].alias("key"),
+                F.struct(e["t"].alias("t"), decode_entities(e["v"]).alias("v")).alias("value"),
+            ),
+        )
+    )
+
+
+def lookup(fmap: Column, key: str) -> Column:
+    """struct<t, v> of ``key`` in a :func:`field_map` (null when absent)."""
+    return F.try_element_at(fmap, F.lit(key))
+
+
 def as_string(entry: Column) -> Column:
-    return decode_entities(entry["v"])
+    return entry["v"]
 
 
 def as_long(entry: Column) -> Column:
@@ -152,12 +175,12 @@ def as_timestamp(entry: Column) -> Column:
 
 
 def value_text(entry: Column) -> Column:
-    """Value as text: strings decoded, numbers and dates as written, booleans as words."""
+    """Value of a :func:`field_map` entry as text: numbers and dates as written, booleans as words."""
     t = entry["t"]
     return (
         F.when(t.isin("true", "false"), t)
         .when(t.isin("integer", "real", "date"), F.trim(entry["v"]))
-        .otherwise(decode_entities(entry["v"]))
+        .otherwise(entry["v"])
     )
 
 

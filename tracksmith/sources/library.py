@@ -38,17 +38,22 @@ def latest_snapshot(records: DataFrame) -> DataFrame:
 
 
 def with_parse(records: DataFrame) -> DataFrame:
-    """Add ``_ok`` (well-formed) and ``_fields`` (key/type/value triples)."""
+    """Add ``_ok`` (well-formed) and ``_fields`` (key/type/value triples in order)."""
     return records.withColumn("_ok", plist.is_well_formed("record_xml")).withColumn(
         "_fields", F.when(F.col("_ok"), plist.fields("record_xml"))
     )
 
 
-def typed_fields(fields_col: str = "_fields", wanted: list[tuple[str, str, str]] | None = None) -> list:
-    """Typed columns for the known plist keys, last occurrence winning."""
+def with_field_map(parsed: DataFrame) -> DataFrame:
+    """Add ``_map``: each key's last (type, decoded value), built once per record."""
+    return parsed.withColumn("_map", plist.field_map(F.col("_fields")))
+
+
+def typed_fields(map_col: str = "_map", wanted: list[tuple[str, str, str]] | None = None) -> list:
+    """Typed columns for the known plist keys, read from the record's field map."""
     out = []
     for key, name, kind in wanted or LIBRARY_FIELDS:
-        entry = plist.last_field(F.col(fields_col), key)
+        entry = plist.lookup(F.col(map_col), key)
         out.append(_CONVERTERS[kind](entry).alias(name))
     return out
 
@@ -60,7 +65,7 @@ def parsed_tracks(records: DataFrame, extra: list[str] | None = None) -> DataFra
     ``received_at`` or ``record_key``).
     """
     keep = list(dict.fromkeys(RECORD_ID + (extra or [])))
-    parsed = with_parse(records.select(*keep, "record_xml")).where("_ok")
+    parsed = with_field_map(with_parse(records.select(*keep, "record_xml")).where("_ok"))
     typed = parsed.select(*keep, *typed_fields())
     return typed.dropDuplicates(RECORD_ID)
 
@@ -82,10 +87,7 @@ def record_rejects(records: DataFrame) -> DataFrame:
 
 def widen_records(records: DataFrame) -> DataFrame:
     """Every distinct well-formed fragment as a map of all its fields as text."""
-    parsed = with_parse(records.select(*RECORD_ID, "record_xml")).where("_ok")
-    decoded = F.transform(
-        F.col("_fields"),
-        lambda e: F.struct(plist.decode_entities(e["k"]).alias("k"), plist.value_text(e).alias("v")),
-    )
-    as_map = F.map_from_entries(plist.dedup_last(decoded))
-    return parsed.select(*RECORD_ID, as_map.alias("fields")).dropDuplicates(RECORD_ID)
+    parsed = with_field_map(with_parse(records.select(*RECORD_ID, "record_xml")).where("_ok"))
+    as_text = F.transform_values(F.col("_map"), lambda k, v: plist.value_text(v))
+    decoded_keys = F.transform_keys(as_text, lambda k, v: plist.decode_entities(k))
+    return parsed.select(*RECORD_ID, decoded_keys.alias("fields")).dropDuplicates(RECORD_ID)
