@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksmith.schemas import FILE_TAG_COLUMNS
 from tracksmith.sources import audio as A
 from tracksmith.sources.versioned import VersionedTable
 
 FILE_ID = ["library_id", "file_path"]
+REJECT_COLUMNS = ["library_id", "file_path", "length", "reason"]
 
 
 def ingest_audio_run(spark: SparkSession, audio_files: DataFrame, state_dir: str) -> int:
@@ -42,6 +44,8 @@ def ingest_audio_run(spark: SparkSession, audio_files: DataFrame, state_dir: str
     if kept_tags is not None:
         tags = kept_tags.unionByName(tags)
         rejects = kept_rejects.unionByName(rejects)
+    tags = tags.select(*FILE_TAG_COLUMNS)
+    rejects = rejects.select(*REJECT_COLUMNS)
     committed = table.commit({"tags": tags, "rejects": rejects, "processed": seen})
     parsed.unpersist()
     return committed

@@ -190,9 +190,13 @@ def spectrum_neighbours(points: DataFrame, k: int = NEIGHBOURS, probes: int = PR
         return points.select("library_id", "file_path", F.lit(None).cast("string").alias("neighbor_path"),
                              F.lit(None).cast("double").alias("distance"), F.lit(None).cast("int").alias("rank")).limit(0)
     clusters = max(1, min(MAX_CLUSTERS, math.ceil(largest / POINTS_PER_CLUSTER)))
-    vectors = points.withColumn("features", array_to_vector("bands"))
-    model = KMeans(k=clusters, seed=SEED, maxIter=20).fit(vectors)
-    centres = np.array([c.tolist() for c in model.clusterCenters()])
+    if clusters == 1:
+        # Small libraries: one cluster holds every point, so the search is exact.
+        centres = np.zeros((1, BANDS))
+    else:
+        vectors = points.withColumn("features", array_to_vector("bands"))
+        model = KMeans(k=clusters, seed=SEED, maxIter=20).fit(vectors)
+        centres = np.array([c.tolist() for c in model.clusterCenters()])
     nearest = _nearest_centres(centres, min(probes, len(centres)))
     probed = points.withColumn("_probes", nearest("bands")).checkpoint()
     home = probed.select("library_id", F.col("file_path").alias("neighbor_path"), F.col("bands").alias("_nb"),
