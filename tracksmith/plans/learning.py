@@ -3,8 +3,9 @@
 * ``predict_genre``: a random forest on tempo, danceability, tuning, duration,
   the 24 spectrum bands and the three colours (as red, green and blue)
   fills in missing genre tags.
-* ``predict_rating``: a random forest regressor on listening behaviour
-  suggests ratings for unrated tracks, clipped to [0, 100].
+* ``predict_rating``: a shallow random forest (many depth-3 trees, which
+  generalise from small libraries) on listening behaviour suggests ratings
+  for unrated tracks, clipped to [0, 100].
 * ``similar_tracks_by_spectrum``: the ten nearest files of the same library
   by Euclidean distance over the spectrum. Files are grouped by k-means on
   their spectra; each file is compared only with files of its library in
@@ -17,7 +18,10 @@
   blocked on duration so only tracks within a few seconds are compared.
 
 All training and scoring runs in Spark ML; only the cluster centres (a
-bounded k x 24 table) are brought to the driver.
+bounded k x 24 table) are brought to the driver. Training input is
+checkpointed first, with one partition per core, so the many passes of
+tree learning read compact feature rows instead of re-running the parsing
+lineage.
 """
 
 from __future__ import annotations
@@ -49,6 +53,12 @@ MAX_CLUSTERS = 4096
 MISSING = -1.0
 
 
+def _training_input(df: DataFrame) -> DataFrame:
+    """Materialise training rows once, spread over the cluster's cores."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism).checkpoint()
+
+
 # Features ----------------------------------------------------------------------------
 def _hex_byte(c: Column, i: int) -> Column:
     ok = c.rlike(r"^[0-9A-Fa-f]{6}\z")
@@ -86,7 +96,7 @@ def _genre_pipeline(features: list[str]) -> Pipeline:
 def genre_model_holdout(spark: SparkSession, root: str) -> tuple[float, float]:
     """(held-out accuracy, accuracy of the most frequent genre) on a random fifth of tagged files."""
     tags, features = audio_features(LibraryPipeline(spark, root).file_tags)
-    tagged = tags.where(F.col("genre").isNotNull())
+    tagged = _training_input(tags.where(F.col("genre").isNotNull()))
     train, test = tagged.randomSplit([0.8, 0.2], seed=SEED)
     model = _genre_pipeline(features).fit(train)
     labels = model.stages[0].labels
@@ -101,7 +111,7 @@ def genre_model_holdout(spark: SparkSession, root: str) -> tuple[float, float]:
 def predict_genre(spark: SparkSession, root: str) -> DataFrame:
     """A predicted genre for every readable file without a genre tag."""
     tags, features = audio_features(LibraryPipeline(spark, root).file_tags)
-    model = _genre_pipeline(features).fit(tags.where(F.col("genre").isNotNull()))
+    model = _genre_pipeline(features).fit(_training_input(tags.where(F.col("genre").isNotNull())))
     labels = model.stages[0].labels
     scored = model.transform(tags.where(F.col("genre").isNull()))
     to_genre = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels)
@@ -128,7 +138,7 @@ def _rating_pipeline(features: list[str]) -> Pipeline:
         stages=[
             StringIndexer(inputCol="genre_key", outputCol="f_genre", handleInvalid="keep"),
             VectorAssembler(inputCols=features, outputCol="features"),
-            RandomForestRegressor(labelCol="label", numTrees=60, maxDepth=8, seed=SEED),
+            RandomForestRegressor(labelCol="label", numTrees=100, maxDepth=3, minInstancesPerNode=5, seed=SEED),
         ]
     )
 
@@ -142,7 +152,7 @@ def _rated(tracks: DataFrame) -> DataFrame:
 def rating_model_holdout(spark: SparkSession, root: str) -> tuple[float, float]:
     """(held-out mean absolute error, error of predicting the training mean)."""
     tracks, features = rating_features(LibraryPipeline(spark, root).library_tracks)
-    train, test = _rated(tracks).randomSplit([0.8, 0.2], seed=SEED)
+    train, test = _training_input(_rated(tracks)).randomSplit([0.8, 0.2], seed=SEED)
     model = _rating_pipeline(features).fit(train)
     mean = train.agg(F.avg("label")).collect()[0][0]
     scored = model.transform(test)
@@ -155,7 +165,7 @@ def rating_model_holdout(spark: SparkSession, root: str) -> tuple[float, float]:
 def predict_rating(spark: SparkSession, root: str) -> DataFrame:
     """A suggested rating in [0, 100] for every library track without one."""
     tracks, features = rating_features(LibraryPipeline(spark, root).library_tracks)
-    model = _rating_pipeline(features).fit(_rated(tracks))
+    model = _rating_pipeline(features).fit(_training_input(_rated(tracks)))
     scored = model.transform(tracks.where(F.col("rating").isNull()))
     clipped = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(100.0))
     return scored.select("library_id", "track_id", clipped.alias("predicted_rating"))
