@@ -1,7 +1,8 @@
 """Playlist exports: one property-list file per playlist.
 
-Each ``.xml`` file (any case) is decoded on the executors with the standard
-library's property-list reader inside ``mapInPandas``; a file that is not a
+Each ``.xml`` file (any case) is decoded on the executors inside
+``mapInPandas`` with the standard library's C XML parser (binary property
+lists with its property-list reader); a file that is not a
 well-formed property list, or whose ``Playlists`` is an empty array, is
 rejected with a reason instead of failing the job. The playlist is named
 after the first element of ``Playlists``, or the file's stem when that or
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import plistlib
 import sys
+import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,6 +36,7 @@ PARSED_SCHEMA = (
 ENTRY_COLUMNS = ["library_id", "path", "playlist", "track_id", "name", "artist", "album_artist", "album"]
 
 _ENTRY_FIELDS = [("Name", "name"), ("Artist", "artist"), ("Album Artist", "album_artist"), ("Album", "album")]
+_VALUE_TAGS = {"string", "integer", "real", "true", "false", "date", "data", "array", "dict"}
 
 
 def _text(v) -> str | None:
@@ -49,14 +52,93 @@ def _as_int(v) -> int | None:
         return None
 
 
+class _Malformed(Exception):
+    """The document is XML but not a property list of the expected shape."""
+
+
+def _pairs(d: ET.Element):
+    """(key text, value element) pairs of a plist <dict> element."""
+    children = list(d)
+    if len(children) % 2:
+        raise _Malformed("dict with a key and no value")
+    for key, value in zip(children[::2], children[1::2]):
+        if key.tag != "key" or value.tag not in _VALUE_TAGS:
+            raise _Malformed(f"unexpected <{key.tag}> / <{value.tag}> in a dict")
+        yield key.text or "", value
+
+
+def _scalar(el: ET.Element):
+    """Python value of a scalar plist element (containers are not converted here)."""
+    tag = el.tag
+    if tag == "string":
+        return el.text or ""
+    if tag == "integer":
+        return int((el.text or "").strip())
+    if tag in ("true", "false"):
+        return tag == "true"
+    if tag == "real":
+        return float((el.text or "").strip())
+    if tag in ("date", "data"):
+        return (el.text or "").strip()
+    return None
+
+
+def _check_tree(el: ET.Element) -> None:
+    """Raise if a container holds anything but plist elements (keys only in dicts)."""
+    for child in el:
+        if child.tag not in _VALUE_TAGS and not (el.tag == "dict" and child.tag == "key"):
+            raise _Malformed(f"unexpected <{child.tag}>")
+
+
 def parse_playlist(content: bytes | None) -> tuple[str | None, str | None, list[dict]]:
-    """(playlist name or None, error or None, entries) for one file's bytes."""
+    """(playlist name or None, error or None, entries) for one file's bytes.
+
+    The XML is parsed by the C parser of ``xml.etree``; only the values the
+    job needs are converted to Python objects. Entities are decoded by the
+    XML parser, so text is exactly as exported.
+    """
     if content is None or len(content) == 0:
         return None, "empty file", []
+    raw = bytes(content)
     try:
-        doc = plistlib.loads(bytes(content))
-    except Exception as e:  # any parser failure means the file is unreadable
+        if raw.startswith(b"bplist"):
+            return _from_document(plistlib.loads(raw))
+        root = ET.fromstring(raw)
+        if root.tag != "plist" or len(root) != 1 or root[0].tag != "dict":
+            raise _Malformed("top level is not a dictionary")
+        top = dict(_pairs(root[0]))
+        name = None
+        if "Playlists" in top:
+            lists = top["Playlists"]
+            if lists.tag != "array":
+                return None, "Playlists is not an array", []
+            if len(lists) == 0:
+                return None, "Playlists is an empty array", []
+            _check_tree(lists)
+            first = lists[0]
+            if first.tag == "dict":
+                found = dict(_pairs(first)).get("Name")
+                name = None if found is None else str(_scalar(found))
+        entries = []
+        tracks = top.get("Tracks")
+        if tracks is not None and tracks.tag == "dict":
+            for _, rec in _pairs(tracks):
+                if rec.tag != "dict":
+                    continue
+                fields = dict(_pairs(rec))
+                e = {col: _text(_scalar(fields[key])) if key in fields else None for key, col in _ENTRY_FIELDS}
+                tid = fields.get("Track ID")
+                e["track_id"] = _as_int(_scalar(tid)) if tid is not None else None
+                entries.append(e)
+        return name, None, entries
+    except (ET.ParseError, _Malformed, ValueError) as e:
+        return None, f"not a well-formed property list: {type(e).__name__}: {e}"[:300], []
+    except Exception as e:  # any other decoder failure means the file is unreadable
         return None, f"not a well-formed property list: {type(e).__name__}", []
+
+
+def _from_document(doc) -> tuple[str | None, str | None, list[dict]]:
+    """The same fields from an already decoded (binary) property list."""
     if not isinstance(doc, dict):
         return None, "top level is not a dictionary", []
     name = None
@@ -69,15 +151,14 @@ def parse_playlist(content: bytes | None) -> tuple[str | None, str | None, list[
         first = lists[0]
         if isinstance(first, dict) and first.get("Name") is not None:
             name = _text(first["Name"])
-    tracks = doc.get("Tracks") or {}
     entries = []
+    tracks = doc.get("Tracks") or {}
     if isinstance(tracks, dict):
         for rec in tracks.values():
-            if not isinstance(rec, dict):
-                continue
-            e = {col: _text(rec.get(key)) for key, col in _ENTRY_FIELDS}
-            e["track_id"] = _as_int(rec.get("Track ID"))
-            entries.append(e)
+            if isinstance(rec, dict):
+                e = {col: _text(rec.get(key)) for key, col in _ENTRY_FIELDS}
+                e["track_id"] = _as_int(rec.get("Track ID"))
+                entries.append(e)
     return name, None, entries
 
 

@@ -50,6 +50,19 @@ class Tables:
         """The table with UTC wall-clock columns (``timestamp_ntz``) as instants (``timestamp``)."""
         return as_instants(self.spark.read.parquet(table_path(self.root, name)))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """The table spread over at least one partition per core, for per-row parsing.
+
+        A large input already has far more splits than cores and is returned
+        as read (no shuffle); a small one stored as a single row group would
+        otherwise be parsed by one task, so it is redistributed.
+        """
+        df = self.read(name)
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     @property
     def libraries(self) -> DataFrame:
         return self.read("libraries")
