@@ -188,6 +188,27 @@ def library_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Delivery audits ----------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the late-delivery audit over library_records.
+LATE_RECORD_AUDIT_SQL = """
+WITH r AS (
+  SELECT DISTINCT library_id, snapshot_at, record_key, received_at FROM library_records
+), s AS (
+  SELECT library_id, snapshot_at, min(received_at) AS first_received FROM r GROUP BY library_id, snapshot_at
+), b AS (
+  SELECT s1.library_id, s1.snapshot_at,
+         (SELECT min(s2.first_received) FROM s s2
+          WHERE s2.library_id = s1.library_id AND s2.snapshot_at > s1.snapshot_at) AS later_min
+  FROM s s1
+)
+SELECT r.library_id, r.snapshot_at,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE r.received_at > b.later_min) AS BIGINT) AS late_rows,
+       CAST(max(floor((epoch_us(r.received_at) - epoch_us(r.snapshot_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM r JOIN b ON r.library_id = b.library_id AND r.snapshot_at = b.snapshot_at
+GROUP BY r.library_id, r.snapshot_at
+"""
+
+
 def late_record_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per export: distinct rows, rows that arrived after rows of a newer export, and the largest delay."""
     rows = LibraryPipeline(spark, root).tables.library_records.select(*L.RECORD_ID, "received_at").dropDuplicates(L.RECORD_ID)

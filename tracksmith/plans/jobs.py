@@ -36,6 +36,28 @@ def play_order() -> list:
     ]
 
 
+# Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state,
+# over the input tables registered as views under their own names.
+_WS_CLASS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_BASE = r"regexp_extract(path, '[^/\\]*$')"
+_EXT = rf"lower(regexp_extract({_BASE}, '\.([^.]*)$', 1))"
+
+SCAN_AUDIO_FILES_SQL = f"""
+SELECT library_id, path AS file_path, {_BASE} AS file_name, {_EXT} AS format, length
+FROM audio_files
+WHERE {_EXT} IN ('mp3', 'm4a')
+"""
+
+FILE_NAME_KEYS_SQL = f"""
+SELECT library_id, path AS file_path,
+       lower(regexp_replace({_BASE}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')) AS file_key
+FROM audio_files
+WHERE {_EXT} IN ('mp3', 'm4a')
+"""
+
+IMPORT_CATALOG_CSV_SQL = "SELECT credit, artist FROM credit_catalog"
+
+
 # Sources ----------------------------------------------------------------------
 def scan_audio_files(spark: SparkSession, root: str) -> DataFrame:
     """Every MP3 and M4A file under each library root, with its format and size."""
