@@ -71,7 +71,8 @@ def test_build_tracks_matches_reference(spark, data_root):
 def test_published_columns_and_provenance(spark, small):
     p = LibraryPipeline(spark, small)
     row = p.matched.where("match_tier = 1").first()
-    pub = M.publish_tracks(p.matched.where("match_tier = 1").limit(1)).first()
+    same = (p.matched.file_path == row.file_path) & (p.matched.track_id == row.track_id)
+    pub = M.publish_tracks(p.matched.where(same)).first()
     assert pub.title == row.title and pub.album == row.album and pub.artist == row.artist
     assert p.tracks.dtypes[2] == ("match_tier", "int")
     unmatched = p.unmatched

@@ -64,7 +64,7 @@ class LibraryPipeline:
     # Audio ----------------------------------------------------------------
     @cached_property
     def parsed_audio(self) -> DataFrame:
-        return self._parsed(A.parse_audio_files(self.tables.read_spread("audio_files")))
+        return self._parsed(A.parse_audio_files(self.tables.read_spread("audio_files", ["library_id", "path"])))
 
     @cached_property
     def file_tags(self) -> DataFrame:
@@ -77,7 +77,7 @@ class LibraryPipeline:
     # Library exports ------------------------------------------------------
     @cached_property
     def library_tracks(self) -> DataFrame:
-        return self._parsed(L.read_library_tracks(self.tables.read_spread("library_records")))
+        return self._parsed(L.read_library_tracks(self.tables.library_records, self.tables.spread_partitions("library_records")))
 
     @cached_property
     def record_rejects(self) -> DataFrame:
@@ -112,7 +112,7 @@ class LibraryPipeline:
     # Playlists ------------------------------------------------------------
     @cached_property
     def parsed_playlists(self) -> DataFrame:
-        return self._parsed(PL.parse_playlist_files(self.tables.read_spread("playlist_files")))
+        return self._parsed(PL.parse_playlist_files(self.tables.read_spread("playlist_files", ["library_id", "path"])))
 
     @cached_property
     def playlist_entries(self) -> DataFrame:

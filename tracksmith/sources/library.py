@@ -70,9 +70,16 @@ def parsed_tracks(records: DataFrame, extra: list[str] | None = None) -> DataFra
     return typed.dropDuplicates(RECORD_ID)
 
 
-def read_library_tracks(records: DataFrame) -> DataFrame:
-    """One typed row per well-formed record of each library's latest export."""
-    return parsed_tracks(latest_snapshot(records)).select(*LIBRARY_TRACK_COLUMNS)
+def read_library_tracks(records: DataFrame, spread_to: int | None = None) -> DataFrame:
+    """One typed row per well-formed record of each library's latest export.
+
+    ``spread_to`` hash-spreads the latest rows over that many partitions
+    before parsing (for inputs stored with fewer splits than cores).
+    """
+    latest = latest_snapshot(records)
+    if spread_to:
+        latest = latest.repartition(spread_to, *RECORD_ID)
+    return parsed_tracks(latest).select(*LIBRARY_TRACK_COLUMNS)
 
 
 def record_rejects(records: DataFrame) -> DataFrame:

@@ -50,18 +50,20 @@ class Tables:
         """The table with UTC wall-clock columns (``timestamp_ntz``) as instants (``timestamp``)."""
         return as_instants(self.spark.read.parquet(table_path(self.root, name)))
 
-    def read_spread(self, name: str) -> DataFrame:
-        """The table spread over at least one partition per core, for per-row parsing.
+    def spread_partitions(self, name: str) -> int | None:
+        """Partitions to spread ``name`` over before per-row parsing, or None if it needs none.
 
-        A large input already has far more splits than cores and is returned
-        as read (no shuffle); a small one stored as a single row group would
-        otherwise be parsed by one task, so it is redistributed.
+        A large input already has far more splits than cores; a small one
+        stored as a single row group would otherwise be parsed by one task.
         """
-        df = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-        return df
+        return cores if self.read(name).rdd.getNumPartitions() < cores else None
+
+    def read_spread(self, name: str, keys: list[str]) -> DataFrame:
+        """The table, hash-spread on its row identity ``keys`` when it has too few splits."""
+        df = self.read(name)
+        n = self.spread_partitions(name)
+        return df.repartition(n, *keys) if n else df
 
     @property
     def libraries(self) -> DataFrame:
