@@ -138,13 +138,13 @@ def read_current_tracks(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def upsert_library_tracks(spark: SparkSession, root: str) -> DataFrame:
     """One current row per library track across all exports."""
-    return current_tracks(LibraryPipeline(spark, root).tables.library_records)
+    return current_tracks(LibraryPipeline(spark, root).tables.read_spread("library_records", L.RECORD_ID))
 
 
 # Comparisons between exports ---------------------------------------------------------
 def play_count_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Plays gained by each track between consecutive exports of its library."""
-    records = LibraryPipeline(spark, root).tables.library_records
+    records = LibraryPipeline(spark, root).tables.read_spread("library_records", L.RECORD_ID)
     recs = track_records(records).select(
         "library_id", "persistent_id", "snapshot_at", F.coalesce("play_count", F.lit(0)).alias("play_count")
     ).dropDuplicates(["library_id", "persistent_id", "snapshot_at"])
@@ -163,7 +163,7 @@ def play_count_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 def library_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per library export: tracks, and tracks added, removed and re-rated since the previous one."""
-    records = LibraryPipeline(spark, root).tables.library_records
+    records = LibraryPipeline(spark, root).tables.read_spread("library_records", L.RECORD_ID)
     recs = track_records(records).select("library_id", "persistent_id", "snapshot_at", "rating").dropDuplicates(
         ["library_id", "persistent_id", "snapshot_at"]
     )
@@ -226,7 +226,7 @@ def late_record_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_record_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per export: repeated deliveries, records with a repeated key, and dictionary keys that disagree with Track ID."""
-    records = LibraryPipeline(spark, root).tables.library_records
+    records = LibraryPipeline(spark, root).tables.read_spread("library_records", L.RECORD_ID)
     totals = records.groupBy("library_id", "snapshot_at").agg(
         _count().alias("rows"), F.countDistinct("record_key").alias("distinct_rows")
     )

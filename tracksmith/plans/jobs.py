@@ -86,7 +86,7 @@ def library_record_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def widen_library_records(spark: SparkSession, root: str) -> DataFrame:
     """Every well-formed record as a map of all its fields, known or unknown."""
-    return L.widen_records(LibraryPipeline(spark, root).tables.library_records)
+    return L.widen_records(LibraryPipeline(spark, root).tables.read_spread("library_records", L.RECORD_ID))
 
 
 def read_playlist_entries(spark: SparkSession, root: str) -> DataFrame:

@@ -81,7 +81,7 @@ class LibraryPipeline:
 
     @cached_property
     def record_rejects(self) -> DataFrame:
-        return L.record_rejects(self.tables.library_records)
+        return L.record_rejects(self.tables.read_spread("library_records", L.RECORD_ID))
 
     # Matching -------------------------------------------------------------
     @cached_property
