@@ -52,7 +52,7 @@ def test_split_cases(spark):
 
 @settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.text(alphabet="ab &,/、feaconwithLinLio.X ", min_size=0, max_size=24), min_size=1, max_size=20, unique=True))
-def test_split_matches_python_reference(spark, credits):
+def test_split_matches_python_loop(spark, credits):
     got = _split(spark, credits)
     for credit in credits:
         parts = got.get(credit, [])

@@ -50,7 +50,7 @@ def _expected(files, tracks):
     return out
 
 
-def test_build_tracks_matches_reference(spark, data_root):
+def test_build_tracks_matches_python_rules(spark, data_root):
     for folder in ("sf0.01", "odd"):
         p = LibraryPipeline(spark, os.path.join(data_root, folder))
         files = p.file_tags.collect()

@@ -171,7 +171,7 @@ def suspicious_cuts(credits: DataFrame, rules: CreditRules, credit_col: str = "c
 
 
 def python_split(credit: str, rules: CreditRules) -> list[tuple[str, int]]:
-    """Reference implementation of the split in plain Python, for tests."""
+    """The same split written as a plain Python loop, used by the tests to check the regex."""
     protected = [p.lower() for p in rules.protected]
     seps = [re.compile(s, re.I) for s in rules.separators] + [re.compile(",")]
     parts, cur, i, low = [], [], 0, credit.lower()
