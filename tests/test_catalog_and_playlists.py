@@ -33,6 +33,7 @@ def test_parse_playlist_rules():
     assert parse_playlist(_doc())[0:2] == (None, None)
     assert parse_playlist(_doc(Playlists=[{"Playlist ID": 3}]))[0:2] == (None, None)
     assert "empty array" in parse_playlist(_doc(Playlists=[]))[1]
+    assert parse_playlist(_doc(Playlists={"Name": "Not a list"}))[0:2] == (None, None)
     assert "well-formed" in parse_playlist(_doc()[:-30])[1]
     assert parse_playlist(b"")[1] == "empty file"
 

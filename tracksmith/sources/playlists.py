@@ -108,10 +108,9 @@ def parse_playlist(content: bytes | None) -> tuple[str | None, str | None, list[
             raise _Malformed("top level is not a dictionary")
         top = dict(_pairs(root[0]))
         name = None
-        if "Playlists" in top:
-            lists = top["Playlists"]
-            if lists.tag != "array":
-                return None, "Playlists is not an array", []
+        lists = top.get("Playlists")
+        if lists is not None and lists.tag == "array":
+            # An empty array is rejected; a value that is not an array counts as absent.
             if len(lists) == 0:
                 return None, "Playlists is an empty array", []
             _check_tree(lists)
@@ -142,10 +141,8 @@ def _from_document(doc) -> tuple[str | None, str | None, list[dict]]:
     if not isinstance(doc, dict):
         return None, "top level is not a dictionary", []
     name = None
-    if "Playlists" in doc:
-        lists = doc["Playlists"]
-        if not isinstance(lists, list):
-            return None, "Playlists is not an array", []
+    lists = doc.get("Playlists")
+    if isinstance(lists, list):
         if not lists:
             return None, "Playlists is an empty array", []
         first = lists[0]
