@@ -9,13 +9,15 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from tracksmith.plans import history, jobs
+from tracksmith.plans import history, jobs, reports
 
 CASES = [
     ("scan_audio_files", jobs.scan_audio_files, jobs.SCAN_AUDIO_FILES_SQL),
     ("file_name_keys", jobs.file_name_keys, jobs.FILE_NAME_KEYS_SQL),
     ("import_catalog_csv", jobs.import_catalog_csv, jobs.IMPORT_CATALOG_CSV_SQL),
     ("late_record_audit", history.late_record_audit, history.LATE_RECORD_AUDIT_SQL),
+    ("rating_distribution", reports.rating_distribution, reports.RATING_DISTRIBUTION_SQL),
+    ("decade_distribution", reports.decade_distribution, reports.DECADE_DISTRIBUTION_SQL),
 ]
 
 

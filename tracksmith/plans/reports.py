@@ -242,6 +242,49 @@ def duration_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Library reports -------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the latest-export track reports: the same
+# well-formedness pattern as the native parser, and each field's last value.
+def _sql_last_value(key: str) -> str:
+    return (
+        f"list_last(regexp_extract_all(record_xml, '<key[ \\t\\r\\n]*>{key}</key[ \\t\\r\\n]*>[ \\t\\r\\n]*"
+        f"(<[a-z]+[ \\t\\r\\n]*/>|<[a-z]+[ \\t\\r\\n]*>[^<]*</[a-z]+[ \\t\\r\\n]*>)', 1))"
+    )
+
+
+def _sql_long(key: str) -> str:
+    v = _sql_last_value(key)
+    return f"CASE WHEN starts_with({v}, '<integer') THEN CAST(trim(regexp_extract({v}, '>([^<]*)<', 1)) AS BIGINT) END"
+
+
+_LATEST_TRACKS_SQL = f"""
+WITH latest AS (
+  SELECT r.library_id, r.snapshot_at, r.record_key, r.record_xml FROM library_records r
+  JOIN (SELECT library_id, max(snapshot_at) AS m FROM library_records GROUP BY library_id) x
+    ON r.library_id = x.library_id AND r.snapshot_at = x.m
+), d AS (
+  SELECT DISTINCT ON (library_id, snapshot_at, record_key) * FROM latest
+), t AS (
+  SELECT library_id, {_sql_long('Rating')} AS rating, {_sql_long('Year')} AS year,
+         {_sql_long('Play Count')} AS play_count,
+         coalesce(starts_with({_sql_last_value('Rating Computed')}, '<true'), false) AS rating_computed
+  FROM d WHERE regexp_full_match(record_xml, '{L.plist.FRAGMENT_PATTERN[1:-2].replace("'", "''")}')
+)
+"""
+
+RATING_DISTRIBUTION_SQL = _LATEST_TRACKS_SQL + """
+SELECT library_id, rating, CAST(count(*) AS BIGINT) AS tracks,
+       CAST(count(*) FILTER (WHERE rating_computed) AS BIGINT) AS computed,
+       CAST(count(*) FILTER (WHERE play_count > 0) AS BIGINT) AS played
+FROM t GROUP BY library_id, rating
+"""
+
+DECADE_DISTRIBUTION_SQL = _LATEST_TRACKS_SQL + """
+SELECT library_id, year - year % 10 AS decade, CAST(count(*) AS BIGINT) AS tracks,
+       CAST(coalesce(sum(play_count), 0) AS BIGINT) AS plays
+FROM t GROUP BY library_id, year - year % 10
+"""
+
+
 def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Per library and rating: tracks, computed ratings and played tracks."""
     t = LibraryPipeline(spark, root).library_tracks
