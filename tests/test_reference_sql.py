@@ -16,6 +16,7 @@ CASES = [
     ("file_name_keys", jobs.file_name_keys, jobs.FILE_NAME_KEYS_SQL),
     ("import_catalog_csv", jobs.import_catalog_csv, jobs.IMPORT_CATALOG_CSV_SQL),
     ("late_record_audit", history.late_record_audit, history.LATE_RECORD_AUDIT_SQL),
+    ("duplicate_record_audit", history.duplicate_record_audit, history.DUPLICATE_RECORD_AUDIT_SQL),
     ("rating_distribution", reports.rating_distribution, reports.RATING_DISTRIBUTION_SQL),
     ("decade_distribution", reports.decade_distribution, reports.DECADE_DISTRIBUTION_SQL),
 ]

@@ -188,6 +188,36 @@ def library_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Delivery audits ----------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the duplicate audit: the native parser's
+# well-formedness pattern, keys in document order and the last Track ID value.
+_FRAGMENT_SQL = plist.FRAGMENT_PATTERN[1:-2].replace("'", "''")
+DUPLICATE_RECORD_AUDIT_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT ON (library_id, snapshot_at, record_key) library_id, snapshot_at, record_key, record_xml
+  FROM library_records
+), ok AS (
+  SELECT library_id, snapshot_at, record_key,
+         regexp_extract_all(substr(record_xml, strpos(record_xml, '<dict')), '<key[ \\t\\r\\n]*>([^<]*)</key', 1) AS keys,
+         trim(regexp_extract(list_last(regexp_extract_all(record_xml,
+           '<key[ \\t\\r\\n]*>Track ID</key[ \\t\\r\\n]*>[ \\t\\r\\n]*(<[a-z]+[ \\t\\r\\n]*/>|<[a-z]+[ \\t\\r\\n]*>[^<]*</[a-z]+[ \\t\\r\\n]*>)', 1)),
+           '>([^<]*)<', 1)) AS track_id_text
+  FROM d WHERE regexp_full_match(record_xml, '{_FRAGMENT_SQL}')
+), flags AS (
+  SELECT library_id, snapshot_at,
+         count(*) FILTER (WHERE len(keys) > len(list_distinct(keys))) AS repeated_field_records,
+         count(*) FILTER (WHERE track_id_text IS NOT NULL AND track_id_text <> record_key) AS key_mismatches
+  FROM ok GROUP BY library_id, snapshot_at
+), totals AS (
+  SELECT library_id, snapshot_at, count(*) AS rows, count(DISTINCT record_key) AS distinct_rows
+  FROM library_records GROUP BY library_id, snapshot_at
+)
+SELECT t.library_id, t.snapshot_at, CAST(t.rows AS BIGINT) AS rows, CAST(t.distinct_rows AS BIGINT) AS distinct_rows,
+       CAST(t.rows - t.distinct_rows AS BIGINT) AS repeated_rows,
+       CAST(coalesce(f.repeated_field_records, 0) AS BIGINT) AS repeated_field_records,
+       CAST(coalesce(f.key_mismatches, 0) AS BIGINT) AS key_mismatches
+FROM totals t LEFT JOIN flags f ON t.library_id = f.library_id AND t.snapshot_at = f.snapshot_at
+"""
+
 # Reference SQL (DuckDB dialect) for the late-delivery audit over library_records.
 LATE_RECORD_AUDIT_SQL = """
 WITH r AS (
