@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -85,3 +86,37 @@ def test_new_pairs_and_expansion(spark):
     rows = sorted((r.artist, r.play_count) for r in expanded.collect())
     assert rows == [("Ana", 3), ("Bo", 3), ("Cy", 2), ("Cy", 2), ("ana", 1), ("bo", 1)]
     assert expanded.where(F.col("artist").isNull()).count() == 0
+
+
+def _python_cuts(credit: str, rules: C.CreditRules) -> list[tuple[int, str]]:
+    """Separator matches of the left-to-right scan, as (1-based offset, text)."""
+    protected = [p.lower() for p in rules.protected]
+    seps = [re.compile(s, re.I) for s in rules.separators] + [re.compile(",")]
+    cuts, i, low = [], 0, credit.lower()
+    while i < len(credit):
+        hit = next((p for p in protected if p and low.startswith(p, i)), None)
+        if hit:
+            i += len(hit)
+            continue
+        m = next((m for m in (s.match(credit, i) for s in seps) if m and m.end() > i), None)
+        if m is not None:
+            cuts.append((i + 1, m.group(0)))
+            i = m.end()
+            continue
+        i += 1
+    return cuts
+
+
+def test_suspicious_cuts_on_published_credits(spark, small):
+    from tracksmith.plans.pipeline import LibraryPipeline
+
+    p = LibraryPipeline(spark, small)
+    credits = C.distinct_credits(p.tracks)
+    got = sorted((r.credit, r.offset, r.matched) for r in C.suspicious_cuts(credits, p.rules).collect())
+    expected = []
+    for (credit,) in credits.collect():
+        for offset, text in _python_cuts(credit, p.rules):
+            before, after = credit[offset - 2: offset - 1], credit[offset - 1 + len(text): offset + len(text)]
+            if offset > 1 and before.isalnum() and after.isalnum():
+                expected.append((credit, offset, text))
+    assert got == sorted(expected)
