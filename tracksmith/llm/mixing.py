@@ -21,13 +21,12 @@ placed last.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracksmith.llm.tables import read_table, stored, words
+from tracksmith.llm.tables import let, read_table, stored, words
 
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
@@ -58,11 +57,6 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...], total_share: fl
     return levels.select("source", "source_size", "n_docs", target.alias("target"))
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)``, with ``value`` computed once."""
-    return F.transform(F.array(value), then)[0]
-
-
 def _trade(state: Column, item: Column) -> Column:
     """Let the open document and the next one trade words until one of them is whole."""
     drawn = F.pmod(F.xxhash64(F.lit(SEED), state.open.draw, item.draw), F.lit(1 << 40)) / float(1 << 40)
@@ -92,7 +86,7 @@ def _trade(state: Column, item: Column) -> Column:
         return F.struct(left.alias("open"), F.concat(state.done, F.array(whole)).alias("done"))
 
     amounts = F.struct(F.least(has(state.open), room(item)).alias("ahead"), F.least(has(item), room(state.open)).alias("back"))
-    return _let(_let(amounts, moved), settled)
+    return let(let(amounts, moved), settled)
 
 
 def _resolve(items: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,3 +48,8 @@ def words(text: Column) -> Column:
     """The words of a text (runs of anything but ASCII white space); none for null or blank text."""
     tidy = F.trim(F.translate(F.coalesce(text, F.lit("")), SPACES, " " * len(SPACES)))
     return F.when(tidy == "", F.array().cast("array<string>")).otherwise(F.split(tidy, " +"))
+
+
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]

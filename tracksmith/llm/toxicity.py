@@ -1,8 +1,9 @@
 """Toxicity scores from a bag of subwords.
 
-A word's vector is the mean of the vectors of its character n-grams, a text's
+A word's vector is the mean of the vectors of its character n-grams, a passage's
 vector the mean over its words, and a linear softmax tells toxic from other
-texts. N-gram vectors and softmax are trained together. A misspelt word shares most n-grams with the
+passages. A text is as toxic as its worst passage, so length doesn't hide an
+insult. N-gram vectors and softmax are trained together. A misspelt word shares most n-grams with the
 word it stands for, so it gets a similar vector though it was never seen.
 
 Both steps are linear in the n-gram vectors. After training, each n-gram
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +36,9 @@ REJECT_FROM = 0.7
 SUBWORD_LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSIONS = 4
-# N-grams of fewer texts than this are left out. A text's mean is multiplied by SHARPNESS: few of its words are toxic.
-LEAST_TEXTS, SHARPNESS = 3, 30.0
-EPOCHS, BATCH, RATE = 12, 128, 0.05
+PASSAGE = 32  # words
+# A passage's mean is multiplied by SHARPNESS, as few of its words are toxic.
+SHARPNESS, EPOCHS, BATCH, RATE = 60.0, 25, 128, 0.1
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -79,50 +80,76 @@ class ToxicityModel:
             owner, bucket = subwords(new)
             total = np.bincount(owner, self.effects[bucket], len(new)) / np.maximum(np.bincount(owner, minlength=len(new)), 1)
             self.known.update(zip(new, total.tolist(), strict=True))
-        mean = sum(map(self.known.__getitem__, tokens)) / max(1, len(tokens))
-        return float(1 / (1 + np.exp(-np.clip(mean + self.offset, -50, 50))))
+        if not tokens:
+            return float(1 / (1 + np.exp(-self.offset)))
+        starts = _passages(len(tokens))
+        sums = np.add.reduceat(np.fromiter(map(self.known.__getitem__, tokens), np.float64, len(tokens)), starts)
+        highest = (sums / np.diff(np.append(starts, len(tokens)))).max()
+        return float(1 / (1 + np.exp(-np.clip(highest + self.offset, -50, 50))))
 
 
-def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A text's mean over its words' n-gram means, as distinct buckets and their shares."""
-    tokens = tokens_of(text)
-    if not tokens:
-        return np.zeros(0, np.int64), np.zeros(0)
-    owner, bucket = subwords(tokens)
-    share = 1 / np.maximum(np.bincount(owner, minlength=len(tokens)), 1)[owner] / len(tokens)
-    found, place = np.unique(bucket, return_inverse=True)
-    return found, np.bincount(place, share)
+def _passages(n_tokens: int) -> np.ndarray:
+    """Where the passages of a text begin."""
+    return np.arange(0, max(1, n_tokens), PASSAGE)
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... of each run, one run after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Fit n-gram vectors and softmax together by mini-batches with adaptive steps."""
+    """Fit n-gram vectors and softmax together by mini-batches with adaptive steps.
+
+    The first round learns every passage under its text's label. The later ones
+    learn, of each text, the passage that scores highest: the one that makes a
+    toxic text toxic, or the one that a clean text is most likely blamed for.
+    """
     if len(texts) == 0 or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(BUCKETS), -50.0)
+    names: dict[bytes, int] = {}
+    tokens = [np.array([names.setdefault(w, len(names)) for w in tokens_of(text)], np.int64) for text in texts]
+    flat, sizes = np.concatenate(tokens), np.array([len(x) for x in tokens])
+    starts = np.concatenate([_passages(n) + at for n, at in zip(sizes, np.cumsum(sizes) - sizes, strict=True) if n])
+    lengths = np.diff(np.append(starts, len(flat)))
+    text_of = np.repeat(np.arange(len(texts)), -(-sizes // PASSAGE))
+    word, bucket = subwords(list(names))
+    bucket = bucket[np.argsort(word, kind="stable")]
+    n_grams = np.bincount(word, minlength=len(names))
+    first_gram = np.cumsum(n_grams) - n_grams
+
     draw = np.random.default_rng(0)
-    bags = [_bag(text) for text in texts]
-    common = np.bincount(np.concatenate([bag[0] for bag in bags]), minlength=BUCKETS) >= LEAST_TEXTS
-    bags = [(bucket[keep := common[bucket]], (SHARPNESS * share[keep]).astype(np.float32)) for bucket, share in bags]
-    vectors = draw.normal(0, 0.1, (DIMENSIONS, BUCKETS)).astype(np.float32) * common
+    vectors = draw.normal(0, 0.1, (DIMENSIONS, BUCKETS)).astype(np.float32)
     output, offset = draw.normal(0, 0.1, (2, DIMENSIONS)), np.zeros(2)
-    seen = [np.full(x.shape, 1e-8) for x in (vectors, output, offset)]
+    seen = [np.full(x.shape, 1e-6, np.float32) for x in (vectors, output, offset)]
 
     def step(which: int, values: np.ndarray, gradient: np.ndarray) -> None:
         seen[which] += gradient**2
         values -= (RATE * gradient / np.sqrt(seen[which])).astype(values.dtype)
 
-    for _ in range(EPOCHS):
-        order = draw.permutation(len(bags))
-        for begin in range(0, len(order), BATCH):
-            batch = order[begin : begin + BATCH]
-            bucket, share = (np.concatenate([bags[i][k] for i in batch]) for k in (0, 1))
-            owner = np.repeat(np.arange(len(batch)), [len(bags[i][0]) for i in batch])
-            text = np.stack([np.bincount(owner, share * row[bucket], len(batch)) for row in vectors])
-            chance = np.exp((logits := output @ text + offset[:, None]) - logits.max(axis=0))
-            error = (chance / chance.sum(axis=0) - np.eye(2)[toxic[batch]].T) / len(batch)
-            back = output.T @ error
-            step(0, vectors, np.stack([np.bincount(bucket, share * row[owner], BUCKETS) for row in back]))
-            step(1, output, error @ text.T)
-            step(2, offset, error.sum(axis=1))
+    def learn(passages: np.ndarray) -> None:
+        words = flat[_runs(starts[passages], lengths[passages])]
+        owner = np.repeat(np.repeat(np.arange(len(passages)), lengths[passages]), n_grams[words])
+        share = np.repeat(SHARPNESS / n_grams[words], n_grams[words]) / lengths[passages][owner]
+        grams = bucket[_runs(first_gram[words], n_grams[words])]
+        mean = np.stack([np.bincount(owner, share * row[grams], len(passages)) for row in vectors])
+        chance = np.exp((logits := output @ mean + offset[:, None]) - logits.max(axis=0))
+        error = (chance / chance.sum(axis=0) - np.eye(2)[toxic[text_of[passages]]].T) / len(passages)
+        back = output.T @ error
+        step(0, vectors, np.stack([np.bincount(grams, share * row[owner], BUCKETS) for row in back]))
+        step(1, output, error @ mean.T)
+        step(2, offset, error.sum(axis=1))
+
+    for turn in range(EPOCHS):
+        if turn == 0:
+            chosen = draw.permutation(len(starts))
+        else:
+            effects = (output[1] - output[0]) @ vectors
+            by_word = np.bincount(np.repeat(np.arange(len(names)), n_grams), effects[bucket], len(names)) / n_grams
+            order = np.lexsort((np.add.reduceat(by_word[flat], starts) / lengths, text_of))
+            chosen = draw.permutation(order[np.append(np.diff(text_of[order]) > 0, True)])
+        for begin in range(0, len(chosen), BATCH):
+            learn(chosen[begin : begin + BATCH])
     return ToxicityModel(SHARPNESS * (output[1] - output[0]) @ vectors, float(offset[1] - offset[0]))
 
 
@@ -146,9 +173,9 @@ def score_table(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")
-    def toxicity(texts: Iterator[F.pandas_udf]) -> Iterator[F.pandas_udf]:
+    def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
-            yield part.map(model.score, na_action=None).astype("float64")
+            yield pd.Series([model.score(text) for text in part], dtype="float64")
 
     return docs.withColumn("toxicity", toxicity("text"))
 
