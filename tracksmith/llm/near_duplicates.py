@@ -1,6 +1,6 @@
 """Near duplicates by b-bit MinHash, with links confirmed on full shingle sets.
 
-A document's set holds its distinct shingles of ``SHINGLE`` words. Two documents
+A document's set holds its distinct shingles of ``SHINGLE`` (or a given number of) words. Two documents
 are linked if the sets' intersection is at least 80% of their union; linked
 documents form groups.
 
@@ -39,6 +39,7 @@ from tracksmith.llm.tables import read_table, ship_package, stored
 from tracksmith.plans.graphs import connected_components
 
 SHINGLE = 4
+SHINGLE_OF_STAGES = 5  # where near duplicates are dropped from a corpus
 BANDS, ROWS = 20, 4
 LEAST_PERCENT = 80
 # An estimate of 80 cells has a standard error of about 0.05 at the threshold; five of them are allowed for.
@@ -68,7 +69,7 @@ def word_list(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def shingle_hashes(tokens: list[bytes], length: int = SHINGLE) -> np.ndarray:
+def shingle_hashes(tokens: list[bytes], length: int) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; a shorter text is one shingle as a whole."""
     if not tokens:
         return np.zeros(0, np.uint64)
@@ -93,7 +94,7 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat(joined * factor, starts) for factor in _FACTORS], axis=1)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     shape = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("words_key", pa.binary()),
                        ("bands", pa.list_(pa.int64())), ("signature", pa.list_(pa.int64()))])
     shifts = np.arange(CELLS_PER_LONG, dtype=np.uint64) * np.uint64(4)
@@ -117,7 +118,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
             tokens = word_list(text.as_py())
             ids.append(doc_id)
-            sets.append(shingle_hashes(tokens))
+            sets.append(shingle_hashes(tokens, length))
             keys.append(blake2b(b" ".join(tokens), digest_size=16).digest())
             size += len(sets[-1])
             if size > 50_000:  # as many as fit a processor's cache
@@ -141,14 +142,14 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (equal - 1 / 16) / (1 - 1 / 16)
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough. Sets of recent texts are remembered for the next pairs."""
     recent: OrderedDict[int, set] = OrderedDict()
 
     def full_set(doc: int, text: pa.StringScalar) -> set:
         if doc not in recent:
             tokens = word_list(text.as_py())
-            recent[doc] = set(zip(*(tokens[i:] for i in range(SHINGLE)), strict=False)) or {tuple(tokens)}
+            recent[doc] = set(zip(*(tokens[i:] for i in range(length)), strict=False)) or {tuple(tokens)}
             if len(recent) > 200:
                 recent.popitem(last=False)
         return recent[doc]
@@ -165,9 +166,9 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Linker:
     """Finds the links between texts in passes; ``groups`` has the group of every text that shares a band key."""
 
-    def __init__(self, texts: DataFrame, sketches: DataFrame):
+    def __init__(self, texts: DataFrame, sketches: DataFrame, length: int):
         """texts: doc_id and text of one document per distinct text; sketches: their bands and signature."""
-        self.texts = texts
+        self.texts, self.length = texts, length
         keyed = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"))
         shared = keyed.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
         self.members = stored(keyed.join(shared, ["band", "key"]), "near-members")
@@ -195,13 +196,14 @@ class _Linker:
 
     def add(self, candidates: DataFrame) -> int:
         """Confirm candidate pairs on full sets, merge the groups they link, and say how many links there were."""
+        length = self.length
         pairs = candidates.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         of = {x: self.signatures.select(F.col("doc_id").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab"}
         likely = pairs.join(of["a"], "a").join(of["b"], "b").where(
             estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= LEAST_ESTIMATE)
         likely = stored(likely.select("a", "b"), "near-candidates")
         text = {x: self.texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"}
-        new = stored(likely.join(text["b"], "b").join(text["a"], "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long"), "near-links")
+        new = stored(likely.join(text["b"], "b").join(text["a"], "a").select("a", "b", "text_a", "text_b").mapInArrow(lambda x: _confirm(x, length), "a long, b long"), "near-links")
         found = new.count()
         if found:
             named = {x: self.groups.select(F.col("doc_id").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab"}
@@ -213,14 +215,14 @@ class _Linker:
         return found
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Per doc_id of ``docs`` (doc_id, text): n_shingles, component_id (smallest doc_id of its group), kept."""
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    sketches = stored(docs.mapInArrow(_sketch, SKETCH), "near-sketches")
+    sketches = stored(docs.mapInArrow(lambda x: _sketch(x, shingle), SKETCH), "near-sketches")
     same = stored(sketches.where("n_shingles > 0").groupBy("words_key").agg(F.min("doc_id").alias("first_id")), "near-texts")
     distinct = sketches.join(same, (sketches.words_key == same.words_key) & (sketches.doc_id == same.first_id), "left_semi")
-    linker = _Linker(docs, distinct.dropDuplicates(["doc_id"]))
+    linker = _Linker(docs, distinct.dropDuplicates(["doc_id"]), shingle)
     turn = 0
     while linker.add(linker.by_leader(turn)):
         turn += 1
@@ -234,3 +236,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def distinct_table(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the smallest doc_id. Rows without doc_id stay.
+
+    Of rows that repeat a doc_id one stays.
+    """
+    dropped = near_duplicate_groups(docs, SHINGLE_OF_STAGES)
+    dropped = stored(dropped.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "near-dropped")
+    rest = docs.join(dropped, "doc_id", "left_anti")
+    repeated = docs.join(dropped.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rest.unionByName(repeated)
