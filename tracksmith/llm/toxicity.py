@@ -38,7 +38,9 @@ BUCKETS = 1 << 17
 DIMENSIONS = 4
 PASSAGE = 32  # words
 # A passage's mean is multiplied by SHARPNESS, as few of its words are toxic.
-SHARPNESS, EPOCHS, BATCH, RATE = 60.0, 25, 128, 0.1
+SHARPNESS, EPOCHS, BATCH, RATE = 60.0, 20, 128, 0.3
+# Where the sums of squared gradients begin: the higher, the less n-grams move that only a few texts speak for.
+STIFFNESS = 1e-5
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -121,7 +123,7 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     draw = np.random.default_rng(0)
     vectors = draw.normal(0, 0.1, (DIMENSIONS, BUCKETS)).astype(np.float32)
     output, offset = draw.normal(0, 0.1, (2, DIMENSIONS)), np.zeros(2)
-    seen = [np.full(x.shape, 1e-6, np.float32) for x in (vectors, output, offset)]
+    seen = [np.full(x.shape, STIFFNESS, np.float32) for x in (vectors, output, offset)]
 
     def step(which: int, values: np.ndarray, gradient: np.ndarray) -> None:
         seen[which] += gradient**2
