@@ -24,7 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Character data: anything but markup, or a predefined / numeric entity.
-_TEXT = r"(?:[^<&]|&(?:#[0-9]+|#[xX][0-9a-fA-F]+|amp|lt|gt|quot|apos);)*"
+# Repeats never give back what they took ("*+"): values of any length match without recursion.
+_TEXT = r"[^<&]*+(?:&(?:#[0-9]+|#[xX][0-9a-fA-F]+|amp|lt|gt|quot|apos);[^<&]*+)*+"
 _SCALAR_TYPES = "string|integer|real|date|data"
 _WS = r"[ \t\r\n]*"
 # One scalar value: a typed element with text, an empty element or a boolean.
@@ -37,21 +38,36 @@ _SCALAR = (
     rf"|<(?:{_SCALAR_TYPES}){_WS}/>|<true{_WS}/>|<false{_WS}/>)"
 )
 _KEY = rf"<key{_WS}>{_TEXT}</key{_WS}>"
-# A value may also be a one-level array of scalars or dict of scalar entries.
-_VALUE = (
-    rf"(?:{_SCALAR}"
-    rf"|<array{_WS}>(?:{_WS}{_SCALAR})*{_WS}</array{_WS}>|<array{_WS}/>"
-    rf"|<dict{_WS}>(?:{_WS}{_KEY}{_WS}{_SCALAR})*{_WS}</dict{_WS}>|<dict{_WS}/>)"
-)
+# Arrays and dicts may be nested this deep; fragments that go deeper are rejected.
+NESTING = 4
+
+
+def _value(depth: int) -> str:
+    """A scalar, or an array or dict of values that are nested less deeply."""
+    if depth == 0:
+        return _SCALAR
+    inner = _value(depth - 1)
+    return (
+        rf"(?:{_SCALAR}|<array{_WS}>(?:{_WS}{inner})*+{_WS}</array{_WS}>|<array{_WS}/>"
+        rf"|<dict{_WS}>(?:{_WS}{_KEY}{_WS}{inner})*+{_WS}</dict{_WS}>|<dict{_WS}/>)"
+    )
+
+
+def _content(depth: int) -> str:
+    """Text and whole elements: what lies between an element's tags."""
+    nested = rf"|<\w++{_WS}>{_content(depth - 1)}</\w++{_WS}>" if depth else ""
+    return rf"(?:[^<]++|<\w++{_WS}/>{nested})*+"
+
+
 # A whole fragment: a key, then one dict of key/value pairs, nothing else.
-FRAGMENT_PATTERN = rf"^{_WS}{_KEY}{_WS}<dict{_WS}>(?:{_WS}{_KEY}{_WS}{_VALUE})*{_WS}</dict{_WS}>{_WS}\z"
+FRAGMENT_PATTERN = rf"^{_WS}{_KEY}{_WS}<dict{_WS}>(?:{_WS}{_KEY}{_WS}{_value(NESTING)})*+{_WS}</dict{_WS}>{_WS}\z"
 # The dictionary key in front of the record.
 _RECORD_KEY = rf"^{_WS}<key{_WS}>({_TEXT})</key"
 # The record body between the outer <dict> and its closing tag.
 _BODY = r"(?s)<dict[ \t\r\n]*>(.*)</dict[ \t\r\n]*>[ \t\r\n]*\z"
 # One entry of the body: key text, value element name, value text.
-# Nested containers are skipped as a whole ("(?s).*?" up to their end tag).
-FIELD_PATTERN = r"(?s)<key[ \t\r\n]*>([^<]*)</key[ \t\r\n]*>[ \t\r\n]*<(\w+)[ \t\r\n]*(?:/>|>(.*?)</\2[ \t\r\n]*>)"
+# The value text of a container is all it holds, so keys inside it are no fields of the record.
+FIELD_PATTERN = rf"<key{_WS}>([^<]*+)</key{_WS}>{_WS}<(\w++){_WS}(?:/>|>({_content(2 * NESTING)})</\2{_WS}>)"
 
 # Named entities of XML and the characters they stand for.
 _NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}

@@ -72,7 +72,8 @@ def match_files(file_tags: DataFrame, library_tracks: DataFrame) -> DataFrame:
     tracks = track_keys(library_tracks).drop("snapshot_at")
     strict = files.join(tracks, KEYS, "inner").withColumn("match_tier", F.lit(1))
     rest = files.join(tracks.select(*KEYS), KEYS, "left_anti")
-    by_name = tracks.drop("artist_key", "album_key").withColumn("_hit", F.lit(True))
+    # Remote tracks have no file; every file has a name, so they match nothing and would only crowd one key.
+    by_name = tracks.where("file_key != ''").drop("artist_key", "album_key").withColumn("_hit", F.lit(True))
     fallback = (
         rest.join(by_name, ["library_id", "file_key"], "left")
         .withColumn("match_tier", F.when(F.col("_hit"), F.lit(2)))

@@ -104,7 +104,7 @@ def merge_library_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame
 
 
 def upsert_batch(spark: SparkSession, records: DataFrame, state_dir: str, received_until_micros: int | None = None) -> int:
-    """Merge rows received after the last committed run (and up to ``received_until_micros``).
+    """Merge rows received since the last committed run (and up to ``received_until_micros``).
 
     State lives in a versioned table under ``state_dir``: the newest values
     per track, the newest snapshot per library, and the received_at
@@ -116,7 +116,7 @@ def upsert_batch(spark: SparkSession, records: DataFrame, state_dir: str, receiv
     received = F.unix_micros("received_at")
     batch = records
     if meta.get("watermark") is not None:
-        batch = batch.where(received > F.lit(int(meta["watermark"])))
+        batch = batch.where(received >= F.lit(int(meta["watermark"])))  # rows tied with the last one may come later; merging twice is harmless
     if received_until_micros is not None:
         batch = batch.where(received <= F.lit(int(received_until_micros)))
     new_mark = batch.agg(F.max(received).alias("m")).collect()[0]["m"]

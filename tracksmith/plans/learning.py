@@ -136,13 +136,18 @@ def rating_features(tracks: DataFrame) -> tuple[DataFrame, list[str]]:
 def _rating_pipeline(features: list[str]) -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="genre_key", outputCol="f_genre", handleInvalid="keep"),
             VectorAssembler(inputCols=features, outputCol="features"),
             RandomForestRegressor(labelCol="label", numTrees=100, maxDepth=3, minInstancesPerNode=5, seed=SEED),
         ]
     )
 
 
+def _with_genre(rows: DataFrame, rated: DataFrame) -> DataFrame:
+    """``rows`` with their genre as a number: the mean rating it has among the rated tracks, however many genres there are."""
+    means = rated.groupBy("genre_key").agg(F.avg("label").alias("genre_mean"))
+    return rows.join(means, "genre_key", "left").withColumn("f_genre", F.coalesce("genre_mean", F.lit(MISSING))).drop("genre_mean")
+
+
 def _rated(tracks: DataFrame) -> DataFrame:
     return tracks.where(F.col("rating").isNotNull() & ~F.coalesce(F.col("rating_computed"), F.lit(False))).withColumn(
         "label", F.col("rating").cast("double")
@@ -153,6 +158,7 @@ def rating_model_holdout(spark: SparkSession, root: str) -> tuple[float, float]:
     """(held-out mean absolute error, error of predicting the training mean)."""
     tracks, features = rating_features(LibraryPipeline(spark, root).library_tracks)
     train, test = _training_input(_rated(tracks)).randomSplit([0.8, 0.2], seed=SEED)
+    train, test = _with_genre(train, train), _with_genre(test, train)
     model = _rating_pipeline(features).fit(train)
     mean = train.agg(F.avg("label")).collect()[0][0]
     scored = model.transform(test)
@@ -165,8 +171,9 @@ def rating_model_holdout(spark: SparkSession, root: str) -> tuple[float, float]:
 def predict_rating(spark: SparkSession, root: str) -> DataFrame:
     """A suggested rating in [0, 100] for every library track without one."""
     tracks, features = rating_features(LibraryPipeline(spark, root).library_tracks)
-    model = _rating_pipeline(features).fit(_training_input(_rated(tracks)))
-    scored = model.transform(tracks.where(F.col("rating").isNull()))
+    rated = _training_input(_rated(tracks))
+    model = _rating_pipeline(features).fit(_with_genre(rated, rated))
+    scored = model.transform(_with_genre(tracks.where(F.col("rating").isNull()), rated))
     clipped = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(100.0))
     return scored.select("library_id", "track_id", clipped.alias("predicted_rating"))
 

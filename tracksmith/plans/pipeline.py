@@ -41,6 +41,7 @@ class LibraryPipeline:
     def __init__(self, spark: SparkSession, root: str, persist: bool = False, catalog: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, root)
+        spark.catalog.refreshByPath(root)  # a pipeline reads its inputs as they are now, whatever the session has kept
         self.persist = persist
         self._catalog = catalog
 

@@ -91,7 +91,7 @@ def _id3_text(payload: bytes) -> list[str]:
         text = data.decode("utf-8", "replace")
     else:
         raise Unreadable(f"unknown ID3 text encoding {enc}")
-    return text.rstrip("\x00").split("\x00")
+    return [value.removeprefix("\ufeff") for value in text.rstrip("\x00").split("\x00")]  # each may have its own byte-order mark
 
 
 def _mpeg_frame_at(buf: bytes, i: int) -> tuple[int, int] | None:
@@ -246,7 +246,7 @@ def _parse_ilst(buf: bytes, start: int, end: int, out: dict) -> None:
         if got is None:
             continue
         dtype, payload = got
-        if kind == b"tmpo" or dtype in (0, 21):
+        if kind == b"tmpo" or dtype == 21:
             if len(payload) in (1, 2, 4, 8):
                 out[field] = str(int.from_bytes(payload, "big", signed=dtype == 21))
             continue
