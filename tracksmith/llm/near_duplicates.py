@@ -15,7 +15,7 @@ documents form groups.
    agree by chance, estimates the similarity; pairs far below the threshold go.
    The others are compared on their full sets.
 4. Later passes choose other leaders and leave out texts that already belong to
-   the leader's group. When leaders bring nothing new, the last pass compares all
+   the leader's group. When leaders bring little new, the last pass compares all
    pairs that share a key and are still in different groups. So a group of n near
    copies costs about n comparisons, yet no candidate pair goes unexamined.
 
@@ -45,6 +45,8 @@ LEAST_PERCENT = 80
 # An estimate of 80 cells has a standard error of about 0.05 at the threshold; five of them are allowed for.
 LEAST_ESTIMATE = 0.55
 CELLS_PER_LONG = 16
+# Leaders are tried again while a pass links at least one in so many candidates; the last pass finds what is left.
+WORTH_A_PASS = 20
 SKETCH = "doc_id long, n_shingles long, words_key binary, bands array<long>, signature array<long>"
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -223,8 +225,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     same = stored(sketches.where("n_shingles > 0").groupBy("words_key").agg(F.min("doc_id").alias("first_id")), "near-texts")
     distinct = sketches.join(same, (sketches.words_key == same.words_key) & (sketches.doc_id == same.first_id), "left_semi")
     linker = _Linker(docs, distinct.dropDuplicates(["doc_id"]), shingle)
-    turn = 0
-    while linker.add(linker.by_leader(turn)):
+    turn, n_candidates = 0, linker.groups.count()
+    while linker.add(linker.by_leader(turn)) * WORTH_A_PASS > n_candidates:
         turn += 1
     linker.add(linker.across_groups())
     placed = sketches.join(same, "words_key", "left").join(linker.groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
