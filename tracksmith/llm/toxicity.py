@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from tracksmith.llm.tables import read_table, ship_package
 
-MOST_TEXTS = 8_000
-MOST_CHARACTERS = 40_000_000
+MOST_TEXTS = 4_000
+MOST_CHARACTERS = 15_000_000
 HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 3, 1
 REJECT_FROM = 0.7
 SUBWORD_LENGTHS = (3, 4, 5)
@@ -47,7 +47,7 @@ REMEMBERED_WORDS = 1_000_000
 def subwords(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed character n-grams of many words at once: (index of the word, bucket), with marks at the word's ends."""
     codes = np.frombuffer("".join(f"\x02{t.decode()}\x03" for t in tokens).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    word = np.cumsum(codes == 2) - 1
+    word = np.cumsum(codes == 2, dtype=np.int32) - 1
     owners, buckets = [], []
     hashed = codes * np.uint64(0x9E3779B97F4A7C15)
     for length in range(2, max(SUBWORD_LENGTHS) + 1):
@@ -56,8 +56,8 @@ def subwords(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if length in SUBWORD_LENGTHS:
             inside = word[: len(shifted)] == word[length - 1 :]
             owners.append(word[: len(shifted)][inside])
-            buckets.append(((hashed[inside] * np.uint64(0x94D049BB133111EB)) >> np.uint64(40)) % np.uint64(BUCKETS))
-    return np.concatenate(owners), np.concatenate(buckets).astype(np.int64)
+            buckets.append((((hashed[inside] * np.uint64(0x94D049BB133111EB)) >> np.uint64(40)) % np.uint64(BUCKETS)).astype(np.int32))
+    return np.concatenate(owners), np.concatenate(buckets)
 
 
 def tokens_of(text: str | None) -> list[bytes]:
