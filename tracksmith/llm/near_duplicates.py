@@ -42,11 +42,13 @@ SHINGLE = 4
 SHINGLE_OF_STAGES = 5  # where near duplicates are dropped from a corpus
 BANDS, ROWS = 20, 4
 LEAST_PERCENT = 80
-# An estimate of 80 cells has a standard error of about 0.05 at the threshold; five of them are allowed for.
-LEAST_ESTIMATE = 0.55
+# An estimate of 80 cells has a standard error of 0.047 at the threshold. Four of them are allowed for: 3 links in
+# 100,000 lie below, as many as share no band.
+LEAST_ESTIMATE = 0.61
 CELLS_PER_LONG = 16
-# Leaders are tried again while a pass links at least one in so many candidates; the last pass finds what is left.
-WORTH_A_PASS = 20
+REMEMBERED_SHINGLES = 1_000_000  # about 100 MB a task
+# Leaders are tried again while a pass links at least one in so many texts; the last pass finds what is left.
+WORTH_A_PASS = 4
 SKETCH = "doc_id long, n_shingles long, words_key binary, bands array<long>, signature array<long>"
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -146,14 +148,16 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 def _confirm(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough. Sets of recent texts are remembered for the next pairs."""
-    recent: OrderedDict[int, set] = OrderedDict()
+    recent: OrderedDict[int, frozenset] = OrderedDict()
+    held = 0
 
-    def full_set(doc: int, text: pa.StringScalar) -> set:
+    def full_set(doc: int, text: pa.StringScalar) -> frozenset:
+        nonlocal held
         if doc not in recent:
-            tokens = word_list(text.as_py())
-            recent[doc] = set(zip(*(tokens[i:] for i in range(length)), strict=False)) or {tuple(tokens)}
-            if len(recent) > 200:
-                recent.popitem(last=False)
+            recent[doc] = frozenset(shingle_hashes(word_list(text.as_py()), length).tolist())
+            held += len(recent[doc])
+            while held > REMEMBERED_SHINGLES and len(recent) > 2:
+                held -= len(recent.popitem(last=False)[1])
         return recent[doc]
 
     for batch in batches:
@@ -165,47 +169,55 @@ def _confirm(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+def _alike(a: str, b: str) -> Column:
+    """Whether two sketched texts can be similar enough, by the sizes of their sets and their signatures."""
+    small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
+    return (100 * small >= LEAST_PERCENT * large) & (estimated_similarity(F.col(f"{a}.signature"), F.col(f"{b}.signature")) >= LEAST_ESTIMATE)
+
+
 class _Linker:
     """Finds the links between texts in passes; ``groups`` has the group of every text that shares a band key."""
 
     def __init__(self, texts: DataFrame, sketches: DataFrame, length: int):
-        """texts: doc_id and text of one document per distinct text; sketches: their bands and signature."""
+        """texts: doc_id and text of one document per distinct text; sketches: their sizes, bands and signature."""
         self.texts, self.length = texts, length
-        keyed = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"))
+        keyed = sketches.select(F.struct("doc_id", "n_shingles", "signature").alias("own"), F.posexplode("bands").alias("band", "key"))
         shared = keyed.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-        self.members = stored(keyed.join(shared, ["band", "key"]), "near-members")
-        self.signatures = sketches.select("doc_id", "signature")
+        self.members = stored(keyed.join(shared, ["band", "key"]).withColumn("doc_id", F.col("own.doc_id")), "near-members")
         self.groups = stored(self.members.select("doc_id", F.col("doc_id").alias("group")).distinct(), "near-groups")
-        self.links = None
 
     def _grouped(self) -> DataFrame:
         return self.members.join(self.groups, "doc_id")
 
     def by_leader(self, turn: int) -> DataFrame:
-        """Candidate pairs of each text with the leaders of its keys, where they are in different groups."""
-        order = F.col("doc_id") if turn == 0 else F.xxhash64(F.lit(turn), "band", "doc_id")
+        """Candidate pairs of each text with the leaders of its keys, where they are in different groups.
+
+        Bands choose among their members by one of four orders, so a text meets up to four leaders of a large group.
+        """
+        order = F.xxhash64(F.lit(turn), F.col("band") % 4, "doc_id")
         members = self._grouped()
-        leaders = members.groupBy("band", "key").agg(F.min_by(F.struct("doc_id", "group"), F.struct(order, "doc_id")).alias("leader"))
-        return members.join(leaders, ["band", "key"]).where("group != leader.group").select("doc_id", F.col("leader.doc_id").alias("other"))
+        leaders = members.groupBy("band", "key").agg(F.min_by(F.struct("own", "group"), F.struct(order, "doc_id")).alias("leader"))
+        leaders = leaders.select("band", "key", F.col("leader.own").alias("other"), F.col("leader.group").alias("other_group"))
+        return self._pairs(members.join(leaders, ["band", "key"]).where("group != other_group"))
 
     def across_groups(self) -> DataFrame:
         """All candidate pairs that are still in different groups."""
         members = self._grouped()
         mixed = members.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
         left = members.join(mixed.drop("low", "high"), ["band", "key"])
-        right = left.select("band", "key", F.col("doc_id").alias("other"), F.col("group").alias("other_group"))
-        return left.join(right, ["band", "key"]).where("group < other_group").select("doc_id", "other")
+        right = left.select("band", "key", F.col("own").alias("other"), F.col("group").alias("other_group"))
+        return self._pairs(left.join(right, ["band", "key"]).where("group < other_group"))
+
+    def _pairs(self, met: DataFrame) -> DataFrame:
+        a, b = F.col("own.doc_id"), F.col("other.doc_id")
+        return met.where(_alike("own", "other")).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
-    def add(self, candidates: DataFrame) -> int:
+    def add(self, pairs: DataFrame) -> int:
         """Confirm candidate pairs on full sets, merge the groups they link, and say how many links there were."""
         length = self.length
-        pairs = candidates.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        of = {x: self.signatures.select(F.col("doc_id").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab"}
-        likely = pairs.join(of["a"], "a").join(of["b"], "b").where(
-            estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= LEAST_ESTIMATE)
-        likely = stored(likely.select("a", "b"), "near-candidates")
         text = {x: self.texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"}
-        new = stored(likely.join(text["b"], "b").join(text["a"], "a").select("a", "b", "text_a", "text_b").mapInArrow(lambda x: _confirm(x, length), "a long, b long"), "near-links")
+        both = stored(pairs, "near-candidates").join(text["b"], "b").join(text["a"], "a").select("a", "b", "text_a", "text_b")
+        new = stored(both.mapInArrow(lambda x: _confirm(x, length), "a long, b long"), "near-links")
         found = new.count()
         if found:
             named = {x: self.groups.select(F.col("doc_id").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab"}
