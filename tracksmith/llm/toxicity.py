@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -36,9 +37,9 @@ REJECT_FROM = 0.7
 SUBWORD_LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSIONS = 4
-PASSAGE = 32  # words
+PASSAGE = 6  # words
 # A passage's mean is multiplied by SHARPNESS, as few of its words are toxic.
-SHARPNESS, EPOCHS, BATCH, RATE = 60.0, 20, 128, 0.3
+SHARPNESS, EPOCHS, BATCH, RATE = 15.0, 20, 128, 0.3
 # Where the sums of squared gradients begin: the higher, the less n-grams move that only a few texts speak for.
 STIFFNESS = 1e-5
 REMEMBERED_WORDS = 1_000_000
@@ -61,8 +62,9 @@ def subwords(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def tokens_of(text: str | None) -> list[bytes]:
-    """Words in lower case, without the marks that ``subwords`` adds."""
-    return (text or "").lower().replace("\x02", " ").replace("\x03", " ").encode().split()
+    """Words in lower case, without the marks that ``subwords`` adds. A word repeated in a row counts once."""
+    tokens = (text or "").lower().replace("\x02", " ").replace("\x03", " ").encode().split()
+    return [word for word, _ in groupby(tokens)]
 
 
 @dataclass
