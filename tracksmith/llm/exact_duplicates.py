@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 from tracksmith.llm.tables import SPACES, stored
 from tracksmith.session import shared_dir
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition's store would otherwise reserve megabytes of disk in advance, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def bare_text(text: Column) -> Column:
@@ -54,14 +58,15 @@ def follow_stream(spark: SparkSession, path: str, digest=text_digest) -> DataFra
     def keep(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates}/batch={number}")
 
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, STATE_STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = seen.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", state).trigger(availableNow=True).start()
         query.awaitTermination()
     finally:
-        spark.conf.set(key, before) if before else spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
     if query.lastProgress is None or not _written(spark, updates):
         return spark.createDataFrame([], "digest string, n long, best struct<shortness:int,doc_id:long,file:string,row:long>")
     latest = spark.read.parquet(updates).groupBy("digest").agg(F.max_by(F.struct("n", "best"), "batch").alias("last"))
