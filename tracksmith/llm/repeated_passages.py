@@ -1,17 +1,20 @@
-"""Removing passages that repeat across documents, by sorting suffixes of their surroundings.
+"""Removing passages that repeat across documents, by comparing only what can repeat.
 
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts in a document
 with a smaller doc_id. All comparisons are between the texts as they came in.
 
 1. Every window of LENGTH bytes has an anchor: the smallest hash among its runs of ``GRAM``
    bytes. Equal windows have equal anchors. Neighbouring windows with the same anchor
-   make one piece, so a text is sent as pieces, not as windows, to the task of the anchor.
-2. There the pieces of an anchor are compared. A piece seen whole in an earlier document
-   goes as a whole. For the rest, the suffixes of all different pieces are sorted. The sort
-   compares two suffixes by hashes of their prefixes: a binary search finds how far they
-   agree, then one byte decides. Suffixes that agree for LENGTH bytes stand together, and
-   the bytes themselves confirm it. The smallest doc_id among them decides for each window.
-3. The windows found are joined to their documents and cut out.
+   make one piece. Four bytes of each anchor are sent to find those that occur twice.
+   They set bits of a filter of fixed size; a bit set by chance only costs work.
+2. Pieces whose anchor passes the filter are grouped by their bytes. A piece seen whole in
+   an earlier document goes as a whole.
+3. The others keep their windows that occur twice, found by a second filter. Windows are
+   grouped by their bytes too, and the smallest doc_id decides for each.
+4. The spans found are joined to their documents and cut out.
+
+A passage in many documents is no burden for a single task: groups are combined before
+they are sent, and the joins back to the documents can be split within a group.
 
 Null text counts as empty. A doc_id names one text: rows that repeat it must agree, and
 each gets a result. Rows without a doc_id are ignored.
@@ -19,13 +22,12 @@ each gets a result. Rows without a doc_id are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cmp_to_key
+from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,12 @@ from tracksmith.llm.tables import read_table, ship_package, stored
 
 LENGTH, GRAM = 50, 24
 _BASE = 0x9E3779B97F4A7C15
-_WRAP = (1 << 64) - 1
+# A filter has BUCKETS parts of BITS bits each, 32 MB together.
+BUCKETS, BITS = 1 << 10, 1 << 18
+_AT_ONCE = 1 << 20  # bytes of text hashed together
+
+# What to look at in some joined texts, given where they begin and end: hashes, begins and ends.
+Finder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _run_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -51,118 +58,123 @@ def _run_hashes(data: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
-def pieces_of(text: bytes) -> Iterator[tuple[int, int, int]]:
-    """(anchor, begin, end) of each piece of a text."""
-    if len(text) < LENGTH:
-        return
-    hashed = _run_hashes(np.frombuffer(text, np.uint8), GRAM)
-    hashed = (hashed ^ (hashed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    lowest, size, width = hashed, 1, LENGTH - GRAM + 1
+def _mixed(hashed: np.ndarray) -> np.ndarray:
+    return (hashed ^ (hashed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _inside(bounds: np.ndarray) -> np.ndarray:
+    """For each place where a window of the joined texts can begin, whether it ends in the same text."""
+    ends = np.repeat(bounds[1:], np.diff(bounds))[: bounds[-1] - LENGTH + 1]
+    return np.arange(len(ends)) + LENGTH <= ends
+
+
+def pieces_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, begin and end of each piece."""
+    lowest, size, width = _mixed(_run_hashes(data, GRAM)), 1, LENGTH - GRAM + 1
     while size * 2 <= width:
         lowest = np.minimum(lowest[:-size], lowest[size:])
         size *= 2
-    windows = len(text) - LENGTH + 1
-    lowest = np.minimum(lowest[:windows], lowest[width - size :][:windows])
-    starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
-    ends = np.append(starts[1:], windows) + LENGTH - 1
-    yield from zip(lowest[starts].view(np.int64).tolist(), starts.tolist(), ends.tolist(), strict=True)
-
-
-class SuffixOrder:
-    """The suffixes of some texts that are at least LENGTH long, sorted by hash comparisons."""
-
-    def __init__(self, texts: list[bytes]):
-        self.joined = b"".join(texts)
-        self.prefix, self.power = [0], [1]
-        for byte in self.joined:
-            self.prefix.append((self.prefix[-1] * _BASE + byte + 1) & _WRAP)
-            self.power.append((self.power[-1] * _BASE) & _WRAP)
-        begins = np.cumsum([0, *map(len, texts)]).tolist()
-        self.suffixes = [(at, i) for i, begin in enumerate(begins[:-1]) for at in range(begin, begins[i + 1] - LENGTH + 1)]
-        self.suffixes.sort(key=cmp_to_key(self._compare))
-        self.begins = begins
-
-    def _hash(self, at: int, length: int) -> int:
-        return (self.prefix[at + length] - self.prefix[at] * self.power[length]) & _WRAP
-
-    def common(self, a: int, b: int) -> int:
-        """For how many of LENGTH bytes two suffixes agree."""
-        if self._hash(a, LENGTH) == self._hash(b, LENGTH) and self.joined[a : a + LENGTH] == self.joined[b : b + LENGTH]:
-            return LENGTH
-        low, high = 0, LENGTH - 1
-        while low < high:
-            middle = (low + high + 1) // 2
-            low, high = (middle, high) if self._hash(a, middle) == self._hash(b, middle) else (low, middle - 1)
-        return low
-
-    def _compare(self, a: tuple[int, int], b: tuple[int, int]) -> int:
-        agree = self.common(a[0], b[0])
-        return 0 if agree == LENGTH else self.joined[a[0] + agree] - self.joined[b[0] + agree]
-
-    def alike(self) -> Iterator[list[tuple[int, int]]]:
-        """(text, place in it) of suffixes that agree for LENGTH bytes."""
-        run: list[tuple[int, int]] = []
-        for at, i in self.suffixes:
-            if run and self.common(last, at) < LENGTH:
-                yield run
-                run = []
-            run.append((i, at - self.begins[i]))
-            last = at
-        if run:
-            yield run
-
-
-def repeats_among(pieces: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-    """(doc_id, begin, end) of repeated strings among (doc_id, begin, piece) of one anchor, sorted by doc_id."""
-    first: dict[bytes, int] = {}
-    for doc, _, piece in pieces:
-        first.setdefault(piece, doc)
-    earliest: dict[bytes, list[int]] = {}
-    if len(first) > 1:
-        texts = list(first)
-        seen = [[0] * (len(text) - LENGTH + 1) for text in texts]
-        for run in SuffixOrder(texts).alike():
-            smallest = min(first[texts[i]] for i, _ in run)
-            for i, at in run:
-                seen[i][at] = smallest
-        earliest = dict(zip(texts, seen, strict=True))
-    for doc, begin, piece in pieces:
-        if first[piece] < doc:
-            yield doc, begin, begin + len(piece)
-        elif piece in earliest:
-            for repeated, places in groupby(range(len(earliest[piece])), lambda at: earliest[piece][at] < doc):
-                if repeated:
-                    at = list(places)
-                    yield doc, begin + at[0], begin + at[-1] + LENGTH
-
-
-def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            data = (text.as_py() or "").encode()
-            if found := list(pieces_of(data)):
-                anchor, begin, end = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor, pa.int64()), pa.array([doc] * len(found), pa.int64()), pa.array(begin, pa.int64()),
-                     pa.array([data[a:b] for a, b in zip(begin, end, strict=True)], pa.binary())], ["anchor", "doc_id", "begin", "piece"])
+    windows = len(data) - LENGTH + 1
+    lowest, inside = np.minimum(lowest[:windows], lowest[width - size :][:windows]), _inside(bounds)
+    goes_on = inside[1:] & inside[:-1] & (lowest[1:] == lowest[:-1])
+    starts = np.flatnonzero(inside & ~np.append(False, goes_on))
+    return lowest[starts], starts, np.flatnonzero(inside & ~np.append(goes_on, False)) + LENGTH
+
+
+def windows_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, begin and end of each window."""
+    starts = np.flatnonzero(_inside(bounds))
+    return _run_hashes(data, LENGTH)[starts], starts, starts + LENGTH
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by anchor and doc_id; only anchors of several documents are looked at."""
-    def rows() -> Iterator[tuple]:
+def _joined(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Neighbouring texts joined up to a bounded size: index of the first, their bytes, and where each begins and ends."""
+    texts = texts.cast(pa.binary()).cast(pa.large_binary()).fill_null(b"")
+    _, bounds, data = texts.buffers()
+    if not len(texts) or data is None:
+        return
+    bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data, first = np.frombuffer(data, np.uint8), 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + _AT_ONCE, "right")) - 1)
+        if bounds[last] - bounds[first] >= LENGTH:
+            yield first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+        first = last
+
+
+def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of the filter, and 32 more bits that tell hashes apart there."""
+    hashes = _mixed(_mixed(hashes))
+    return (hashes >> np.uint64(54)).astype(np.int64), (hashes >> np.uint64(22)).astype(np.uint32)
+
+
+def _filter_of_repeated(texts: DataFrame, find: Finder) -> Broadcast:
+    """Bits for all hashes that ``find`` gives at least twice for the column ``text``."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [find(data, bounds)[0] for _, data, bounds in _joined(batch["text"])]
+            if not hashes:
+                continue
+            bucket, slot = _slots(np.concatenate(hashes))
+            keys = np.sort((bucket.astype(np.uint64) << np.uint64(32)) | slot)
+            keys = keys[np.append([True, True], keys[2:] != keys[:-2])[: len(keys)]]  # two of a kind say enough
+            limits = np.searchsorted(keys, np.arange(BUCKETS + 1, dtype=np.uint64) << np.uint64(32))
+            packed = keys.astype(np.uint32)
+            filled = np.flatnonzero(np.diff(limits))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(filled, pa.int32()), pa.array([packed[limits[i] : limits[i + 1]].tobytes() for i in filled], pa.binary())],
+                ["bucket", "slots"])
+
+    def meet(group: pa.Table) -> pa.Table:
+        slots = np.sort(np.frombuffer(b"".join(group["slots"].to_pylist()), np.uint32))
+        bits = np.zeros(BITS, bool)
+        bits[slots[1:][slots[1:] == slots[:-1]] % BITS] = True
+        return pa.table({"bucket": group["bucket"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    spark, found = texts.sparkSession, np.zeros((BUCKETS, BITS // 8), np.uint8)
+    sent = texts.select("text").mapInArrow(send, "bucket int, slots binary")
+    for row in sent.groupBy("bucket").applyInArrow(meet, "bucket int, bits binary").collect():
+        found[row.bucket] = np.frombuffer(row.bits, np.uint8)
+    return spark.sparkContext.broadcast(found)
+
+
+def _repeated(texts: DataFrame, find: Finder) -> DataFrame:
+    """doc_id, begin and bytes of what ``find`` gives for ``texts`` (doc_id, begin, text), if its hash may occur twice."""
+    known = _filter_of_repeated(texts, find)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+            docs, offsets = (batch[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "begin"))
+            for first, data, bounds in _joined(batch["text"]):
+                hashes, begins, ends = find(data, bounds)
+                bucket, slot = _slots(hashes)
+                bit = slot % BITS
+                passed = (known.value[bucket, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+                begins, ends, joined = begins[passed], ends[passed], data.tobytes()
+                row = np.searchsorted(bounds, begins, "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs[first + row], pa.int64()), pa.array(offsets[first + row] + begins - bounds[row], pa.int64()),
+                     pa.array([joined[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)], pa.binary())],
+                    ["doc_id", "begin", "piece"])
+
+    return texts.select("doc_id", "begin", "text").mapInArrow(send, "doc_id long, begin long, piece binary")
+
+
+def _with_first(found: DataFrame, name: str) -> DataFrame:
+    """``found`` with ``earlier``: whether a document with a smaller doc_id has the same piece."""
+    firsts = found.groupBy("piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Read back from files, so that the join can split the rows of a common piece.
+    firsts = stored(firsts.select("piece", "first"), name)
+    return found.join(firsts, "piece", "left").withColumn("earlier", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)))
+
 
-    found: list[tuple[int, int, int]] = []
-    for _, group in groupby(rows(), lambda row: row[0]):
-        pieces = [row[1:] for row in group]
-        if pieces[0][0] != pieces[-1][0]:
-            found.extend(repeats_among(pieces))
-        if len(found) > 10_000:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["doc_id", "begin", "end"])
-            found = []
-    if found:
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["doc_id", "begin", "end"])
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """doc_id, begin and end of strings that an earlier document of ``docs`` (doc_id, text) has too; they may overlap."""
+    pieces = _with_first(_repeated(docs.withColumn("begin", F.lit(0).cast("long")), pieces_of), "repeated-pieces")
+    end = (F.col("begin") + F.length("piece")).alias("end")
+    pieces = stored(pieces.select("doc_id", "begin", end, F.when(~F.col("earlier"), F.col("piece")).alias("text")), "pieces")
+    windows = _with_first(_repeated(pieces.where("text is not null"), windows_of), "repeated-windows")
+    return pieces.where("text is null").select("doc_id", "begin", "end").union(windows.where("earlier").select("doc_id", "begin", end))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,9 +202,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_bytes, n_removed, n_spans, kept_sha256 and kept_text."""
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    sent = docs.mapInArrow(_send, "anchor long, doc_id long, begin long, piece binary")
-    met = sent.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_meet, "doc_id long, begin long, end long")
-    spans = stored(met.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans")), "repeats")
+    spans = stored(repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans")), "repeats")
     return docs.join(spans, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
 
