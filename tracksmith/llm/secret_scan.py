@@ -8,8 +8,9 @@ digits, or letters and digits with ``+/_-``. A window of that length slides over
 With each step one character enters and one leaves. Only their two counts change, and with
 them the sum of count * log2(count). The
 Shannon entropy of the window is log2(WINDOW) minus that sum over WINDOW. Windows from the
-class's threshold on are merged into one span per run, unless the run looks like something
-on the allow-list.
+class's threshold on are merged into one span per run. Harmless parts of a run, such as the
+words of a path, count as slashes. That lowers the entropy of windows made of them, but hides
+no random string beside them or around a few letters that look harmless by chance.
 
 Spans are (kind, start, end) in code points, end exclusive. Null text counts as empty.
 Each row is scanned by itself, so repeated rows give repeated results.
@@ -33,10 +34,16 @@ CLASSES = {
     "random_hex": (r"(?<![A-Za-z0-9+/_-])(?:[0-9a-f]{20,}|[0-9A-F]{20,})(?![A-Za-z0-9+/_-])", 3.0),
     "random_text": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}", 3.7),
 }
-# Runs that look random but are no secrets: paths and addresses, dashed identifiers, counted alphabets and samples.
-ALLOWED = (
-    r"//|/[a-z]{2,}/|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    r"|(?i)0123456789|abcdefgh|example|^[0-9-]+$"
+# Runs that look random but as a whole are no secrets: dates and numbers.
+ALLOWED = r"^[0-9-]+$"
+_SIGNS = "abcdefghijklmnopqrstuvwxyz0123456789abcdef"
+# Harmless parts of a run, and the slashes put in their place. What continues with \G takes one character after the other.
+HARMLESS = (
+    (r"(?<![^/])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![^/])", "/" * 36),  # dashed identifiers
+    (r"(?:(?<=/)(?=[a-z]{2,}(?:/|$))|^(?=[a-z]{2,}/)|\G(?!^))[a-z]", "/"),  # words of a path
+    ("(?i)(?=abcdefgh)a|(?=0123456789)0|\\G(?!^)(?:" + "|".join(f"(?<={x}){y}" for x, y in zip(_SIGNS, _SIGNS[1:], strict=False)) + ")",
+     "/"),  # counted alphabets
+    ("(?i)example", "/" * 7),
 )
 
 
@@ -89,10 +96,17 @@ def random_part(run: Column, threshold: float) -> Column:
     return let(F.split(run, ""), scan)
 
 
+def without_harmless(run: Column) -> Column:
+    """The run, as long as before, with slashes for its harmless parts."""
+    for pattern, slashes in HARMLESS:
+        run = F.regexp_replace(run, pattern, slashes)
+    return run
+
+
 def _random_spans(text: Column, kind: str) -> Column:
     pattern, threshold = CLASSES[kind]
     runs = F.filter(spans_of(text, pattern), lambda x: ~x.found.rlike(ALLOWED))
-    parts = F.transform(runs, lambda x: F.struct(x.start.alias("start"), random_part(x.found, threshold).alias("part")))
+    parts = F.transform(runs, lambda x: F.struct(x.start.alias("start"), random_part(without_harmless(x.found), threshold).alias("part")))
     return F.transform(F.filter(parts, lambda x: x.part.first.isNotNull()), lambda x: F.struct(
         (x.start + x.part.first).alias("start"), (x.start + x.part.last).alias("end")))
 
