@@ -43,3 +43,19 @@ def test_spectrum_neighbours_recall_and_distances(spark, small):
     for g in got[:200]:
         a, b = np.array(sample[(g.library_id, g.file_path)]), np.array(sample[(g.library_id, g.neighbor_path)])
         assert abs(np.linalg.norm(a - b) - g.distance) < 1e-9
+
+
+def test_neighbours_beside_a_large_library(spark):
+    """One library of 6,000 files and 40 of 30: every file's ten nearest, whatever the size of its library."""
+    draw = np.random.default_rng(3)
+    sizes = {0: 6000, **dict.fromkeys(range(1, 41), 30)}
+    spectra = {lib: draw.normal(0, 1, (n, ML.BANDS)).round(1) for lib, n in sizes.items()}
+    rows = [(lib, f"{i:05}", x.tolist()) for lib, xs in spectra.items() for i, x in enumerate(xs)]
+    points = spark.createDataFrame(rows, "library_id long, file_path string, bands array<double>")
+    got = {}
+    for r in ML.spectrum_neighbours(points, block=2500).orderBy("rank").collect():
+        got.setdefault((r.library_id, r.file_path), []).append(r.distance)
+    for lib, xs in spectra.items():
+        for i in range(0, len(xs), 29):
+            exact = np.sort(np.sqrt(((xs - xs[i]) ** 2).sum(-1)))[1:11]
+            assert np.allclose(got[lib, f"{i:05}"], exact)

@@ -7,18 +7,16 @@
   generalise from small libraries) on listening behaviour suggests ratings
   for unrated tracks, clipped to [0, 100].
 * ``similar_tracks_by_spectrum``: the ten nearest files of the same library
-  by Euclidean distance over the spectrum. Files are grouped by k-means on
-  their spectra; each file is compared only with files of its library in
-  its few nearest clusters (multi-probe), so work per file is bounded by a
-  few cluster sizes instead of the library size, and distances are exact.
+  by Euclidean distance over the spectrum. Each library is cut into blocks of
+  bounded size, and a file is compared with every block that can hold one of
+  its nearest files, so the result is exact for libraries of any size.
 * ``spectrum_clusters``: a sound profile per file from k-means on scaled
   spectrum and audio features.
 * ``fuzzy_match_unmatched``: a third matching tier pairing still-unmatched
   files with unused library tracks of similar title, artist and duration,
   blocked on duration so only tracks within a few seconds are compared.
 
-All training and scoring runs in Spark ML; only the cluster centres (a
-bounded k x 24 table) are brought to the driver. Training input is
+All training and scoring runs in Spark ML. Training input is
 checkpointed first, with one partition per core, so the many passes of
 tree learning read compact feature rows instead of re-running the parsing
 lineage.
@@ -29,16 +27,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracksmith.functions.text import normalize_key
 from tracksmith.plans.pipeline import LibraryPipeline
@@ -47,9 +43,8 @@ from tracksmith.plans.reports import spectrum_bands
 SEED = 7
 BANDS = 24
 NEIGHBOURS = 10
-PROBES = 3
-POINTS_PER_CLUSTER = 50
-MAX_CLUSTERS = 4096
+BLOCK = 4000  # files compared with each other at once
+ROWS_AT_ONCE = 250
 MISSING = -1.0
 
 
@@ -184,45 +179,65 @@ def valid_spectra(file_tags: DataFrame) -> DataFrame:
     return file_tags.where(F.col("spectrum").isNotNull() & valid).select("library_id", "file_path", bands.alias("bands"))
 
 
-def _nearest_centres(centres: np.ndarray, probes: int):
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest(bands: pd.Series) -> pd.Series:
-        x = np.stack(bands.to_numpy())
-        d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
-        order = np.argsort(d, axis=1)[:, :probes]
-        return pd.Series(list(order.astype(np.int32)))
-
-    return nearest
-
-
-def _distance(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v))
-
-
-def spectrum_neighbours(points: DataFrame, k: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:
-    """For each point, its ``k`` nearest points of the same library (cluster multi-probe search)."""
-    points = points.checkpoint()
-    largest = points.groupBy("library_id").count().agg(F.max("count")).collect()[0][0] or 0
-    if largest == 0:
-        return points.select("library_id", "file_path", F.lit(None).cast("string").alias("neighbor_path"),
-                             F.lit(None).cast("double").alias("distance"), F.lit(None).cast("int").alias("rank")).limit(0)
-    clusters = max(1, min(MAX_CLUSTERS, math.ceil(largest / POINTS_PER_CLUSTER)))
-    if clusters == 1:
-        # Small libraries: one cluster holds every point, so the search is exact.
-        centres = np.zeros((1, BANDS))
-    else:
-        vectors = points.withColumn("features", array_to_vector("bands"))
-        model = KMeans(k=clusters, seed=SEED, maxIter=20).fit(vectors)
-        centres = np.array([c.tolist() for c in model.clusterCenters()])
-    nearest = _nearest_centres(centres, min(probes, len(centres)))
-    probed = points.withColumn("_probes", nearest("bands")).checkpoint()
-    home = probed.select("library_id", F.col("file_path").alias("neighbor_path"), F.col("bands").alias("_nb"),
-                         F.col("_probes")[0].alias("_cluster"))
-    query = probed.select("library_id", "file_path", "bands", F.explode("_probes").alias("_cluster"))
-    pairs = query.join(home, ["library_id", "_cluster"]).where(F.col("file_path") != F.col("neighbor_path"))
-    scored = pairs.select("library_id", "file_path", "neighbor_path", _distance(F.col("bands"), F.col("_nb")).alias("distance"))
+def _nearest(asking: pa.Table, files: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest of ``files`` for each asking file, ties by path."""
+    files = files.sort_by("file_path")
+    theirs, x, y = files["file_path"].to_pylist(), *(
+        np.array(t["bands"].combine_chunks().flatten()).reshape(-1, BANDS) for t in (asking, files))
+    place, rows = {path: i for i, path in enumerate(theirs)}, []
+    for begin in range(0, len(x) if theirs else 0, ROWS_AT_ONCE):
+        part = x[begin : begin + ROWS_AT_ONCE]
+        squares = np.zeros((len(part), len(y)))
+        for band in range(BANDS):
+            squares += (part[:, band, None] - y[None, :, band]) ** 2
+        names = asking["file_path"][begin : begin + len(part)].to_pylist()
+        for i, name in enumerate(names):
+            if name in place:
+                squares[i, place[name]] = np.inf
+        furthest = np.partition(squares, min(k, len(y)) - 1, axis=1)[:, min(k, len(y)) - 1]
+        for name, row, most in zip(names, squares, furthest, strict=True):
+            near = np.flatnonzero((row <= most) & (row < np.inf))
+            near = near[np.argsort(row[near], kind="stable")][:k]
+            rows.extend((name, theirs[j], d) for j, d in zip(near.tolist(), np.sqrt(row[near]).tolist(), strict=True))
+    name, neighbour, distance = zip(*rows, strict=True) if rows else ((), (), ())
+    library = asking["library_id"][0].as_py() if rows else None
+    return pa.table({"library_id": pa.array([library] * len(rows), pa.int64()), "file_path": pa.array(name, pa.string()),
+                     "neighbor_path": pa.array(neighbour, pa.string()), "distance": pa.array(distance, pa.float64())})
+
+
+def spectrum_neighbours(points: DataFrame, k: int = NEIGHBOURS, block: int = BLOCK) -> DataFrame:
+    """For each point, its ``k`` nearest points of the same library.
+
+    The level, the sum of the bands over the root of their number, differs between two
+    points by no more than their distance. Each library is cut into blocks along it. A point
+    is compared with its own block first, then with all blocks that its k-th distance reaches.
+    """
+    columns = "library_id long, file_path string, neighbor_path string, distance double"
+    total = F.aggregate("bands", F.lit(0.0), lambda total, band: total + band)
+    points = points.select(F.col("library_id").cast("long").alias("library_id"), "file_path", "bands", (total / math.sqrt(BANDS)).alias("level"))
+    points = points.repartitionByRange("library_id", "level").withColumn("part", F.spark_partition_id()).checkpoint()
+    number = F.row_number().over(Window.partitionBy("part", "library_id").orderBy("level", "file_path"))
+    points = points.withColumn("home", F.concat_ws(":", "library_id", "part", F.floor((number - 1) / block))).drop("part").checkpoint()
+
+    def compared(asking: DataFrame, files: DataFrame) -> DataFrame:
+        """Points with the columns ``home`` and ``block`` against the files of that block."""
+        keys, sent = ("home", "block"), ("home", "block", "library_id", "file_path", "bands")
+        theirs = files.select(*(F.col(name).alias(name) for name in sent))  # columns of their own, as both come from the same points
+        return asking.select(*sent).groupBy(*keys).cogroup(theirs.groupBy(*keys)).applyInArrow(
+            lambda left, right: _nearest(left, right, k), columns)
+
+    near = points.select("home", "library_id", "file_path", "bands").groupBy("home").applyInArrow(
+        lambda group: _nearest(group, group, k), columns).checkpoint()
+    reach = near.groupBy("library_id", "file_path").agg(F.count("*").alias("n"), F.max("distance").alias("furthest"))
+    blocks = points.groupBy("library_id", F.col("home").alias("block")).agg(F.min("level").alias("low"), F.max("level").alias("high"))
+    # A little more than the distance, for rounding.
+    far = F.when(F.col("n") >= k, F.col("furthest") * (1 + 1e-9) + 1e-9).otherwise(float("inf"))
+    asking = points.join(reach, ["library_id", "file_path"], "left").withColumn("far", far).join(blocks, "library_id").where(
+        (F.col("block") != F.col("home")) & (F.col("low") <= F.col("level") + F.col("far")) & (F.col("high") >= F.col("level") - F.col("far")))
+    pairs = asking.select("home", "block").distinct()
+    files = points.withColumnRenamed("home", "block").join(pairs, "block")
     w = Window.partitionBy("library_id", "file_path").orderBy("distance", "neighbor_path")
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
+    return near.union(compared(asking, files)).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def similar_tracks_by_spectrum(spark: SparkSession, root: str) -> DataFrame:
