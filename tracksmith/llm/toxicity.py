@@ -11,7 +11,8 @@ therefore has one number, its effect on the toxic side, and scoring a text of an
 length is a mean of remembered word effects.
 
 The model is fitted on the driver from at most ``MOST_TEXTS`` labelled texts of at
-most ``MOST_CHARACTERS`` characters together, chosen by a hash of doc_id. Labels
+most ``MOST_CHARACTERS`` characters together, chosen by a hash of doc_id. A text that no longer fits is left out
+alone. Labels
 are learned only from documents outside the held-out third. Null and blank texts
 have no words; their score is that of a zero vector. Rows that repeat a doc_id
 are each scored. Without labelled texts of both kinds every score is 0.
@@ -19,13 +20,13 @@ are each scored. Without labelled texts of both kinds every score is 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksmith.llm.tables import read_table, ship_package
@@ -161,14 +162,25 @@ def _remainder(modulus: int) -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % modulus
 
 
+def fitting(sizes: Iterable[tuple[int, int]], most: int) -> list[int]:
+    """Of (doc_id, size) in order, the doc_ids that fit into ``most`` together; one that doesn't fit is left out alone."""
+    kept = []
+    for doc, size in sizes:
+        if size <= most:
+            most -= size
+            kept.append(doc)
+    return kept
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on a bounded sample of the labelled documents that aren't held out."""
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.where(_remainder(HELD_OUT_MODULUS) != HELD_OUT_REMAINDER)
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TEXTS)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    so_far = F.sum(F.length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "text"))  # over the chosen rows only
-    rows = texts.withColumn("so_far", so_far).where(F.col("so_far") <= MOST_CHARACTERS).select("text", "toxic").toPandas()
+    sizes = texts.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    kept = docs.sparkSession.createDataFrame([(doc,) for doc in fitting(sizes, MOST_CHARACTERS)], chosen.select("doc_id").schema)
+    rows = texts.join(F.broadcast(kept), "doc_id").orderBy(F.xxhash64("doc_id"), "text").select("text", "toxic").toPandas()
     return train(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
 
 
