@@ -42,9 +42,9 @@ SHINGLE = 4
 SHINGLE_OF_STAGES = 5  # where near duplicates are dropped from a corpus
 BANDS, ROWS = 20, 4
 LEAST_PERCENT = 80
-# An estimate of 80 cells has a standard error of 0.047 at the threshold. Four of them are allowed for: 3 links in
-# 100,000 lie below, as many as share no band.
-LEAST_ESTIMATE = 0.61
+# An estimate of 80 cells has a standard error of 0.047 at the threshold. Five of them are allowed for: 1 link in
+# 1,000,000 lies below, far fewer than share no band.
+LEAST_ESTIMATE = 0.55
 CELLS_PER_LONG = 16
 REMEMBERED_SHINGLES = 1_000_000  # about 100 MB a task
 # Leaders are tried again while a pass links at least one in so many texts; the last pass finds what is left.
