@@ -38,7 +38,7 @@ _SCALAR = (
     rf"|<(?:{_SCALAR_TYPES}){_WS}/>|<true{_WS}/>|<false{_WS}/>)"
 )
 _KEY = rf"<key{_WS}>{_TEXT}</key{_WS}>"
-# Arrays and dicts may be nested this deep; fragments that go deeper are rejected.
+# Arrays and dicts may be nested this deep; an XML parser reads fragments that go deeper.
 NESTING = 4
 
 
@@ -59,8 +59,14 @@ def _content(depth: int) -> str:
     return rf"(?:[^<]++|<\w++{_WS}/>{nested})*+"
 
 
-# A whole fragment: a key, then one dict of key/value pairs, nothing else.
-FRAGMENT_PATTERN = rf"^{_WS}{_KEY}{_WS}<dict{_WS}>(?:{_WS}{_KEY}{_WS}{_value(NESTING)})*+{_WS}</dict{_WS}>{_WS}\z"
+def _fragment(depth: int) -> str:
+    """A whole fragment: a key, then one dict of key/value pairs, nothing else."""
+    return rf"{_WS}{_KEY}{_WS}<dict{_WS}>(?:{_WS}{_KEY}{_WS}{_value(depth)})*+{_WS}</dict{_WS}>{_WS}"
+
+
+FRAGMENT_PATTERN = rf"^{_fragment(NESTING)}\z"
+# The same for records without nested values, in the dialect and quoting of the reference SQL.
+FLAT_FRAGMENT_SQL = _fragment(0).replace("*+", "*").replace("'", "''")
 # The dictionary key in front of the record.
 _RECORD_KEY = rf"^{_WS}<key{_WS}>({_TEXT})</key"
 # The record body between the outer <dict> and its closing tag.
@@ -115,13 +121,13 @@ def is_well_formed(xml: Column | str) -> Column:
 
 
 def reject_reason(xml: Column | str) -> Column:
-    """Why a fragment is not well-formed (null when it is)."""
+    """What is wrong with a fragment that is not well-formed."""
     x = F.col(xml) if isinstance(xml, str) else xml
     return (
         F.when(x.isNull() | (F.trim(x) == ""), F.lit("empty fragment"))
         .when(~x.rlike(r"^[ \t\r\n]*<key[ \t\r\n]*>"), F.lit("does not start with a key"))
         .when(~x.rlike(r"</dict[ \t\r\n]*>[ \t\r\n]*\z"), F.lit("truncated: no closing </dict>"))
-        .when(~is_well_formed(x), F.lit("malformed entries or unbalanced tags"))
+        .otherwise(F.lit("malformed entries or unbalanced tags"))
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tracksmith.functions.text import normalize_key
 from tracksmith.schemas import TRACK_COLUMNS
+from tracksmith.sources.playlists import ENTRY_COLUMNS
 
 ENRICH_KEYS = ["library_id", "_k_title", "_k_album_artist", "_k_album"]
 
@@ -59,3 +60,31 @@ def entry_match_counts(entries: DataFrame, tracks: DataFrame) -> DataFrame:
         .withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)))
         .drop(*ENRICH_KEYS[1:])
     )
+
+
+def dropped_entries(entries: DataFrame, tracks: DataFrame, library_tracks: DataFrame) -> DataFrame:
+    """Entries that join no published row, each with the first reason that applies.
+
+    ``unknown_track``: the library's latest export has no such track. ``no_file``: it has,
+    but no audio file was matched to it. ``text_differs``: files were matched, but none
+    agrees on title, album artist and album together. Then three flags tell on which of
+    them at least one matched file agrees.
+    """
+    track = ["library_id", "track_id"]
+    published = _track_keys(tracks).where("track_id IS NOT NULL")
+
+    def marked(rows: DataFrame, found: DataFrame, keys: list[str], mark: str) -> DataFrame:
+        """``rows`` with ``mark`` telling if ``found`` has their keys; one row per key is joined, so none fans out."""
+        return rows.join(found.select(*keys).distinct().withColumn(mark, F.lit(True)), keys, "left")
+
+    rows = _entry_keys(entry_match_counts(entries, tracks).where("matches = 0"))
+    rows = marked(rows, library_tracks.where("track_id IS NOT NULL"), track, "_known")
+    rows = marked(rows, published, track, "_has_file")
+    for key in ENRICH_KEYS[1:]:
+        rows = marked(rows, published, [*track, key], f"_same{key}")
+    reason = F.when(F.col("_known").isNull(), "unknown_track").when(F.col("_has_file").isNull(), "no_file").otherwise("text_differs")
+    flags = {"title_agrees": "_same_k_title", "album_artist_agrees": "_same_k_album_artist", "album_agrees": "_same_k_album"}
+    return rows.withColumn("reason", reason).select(
+        *ENTRY_COLUMNS, "reason",
+        *[F.when(F.col("reason") == "text_differs", F.col(same).isNotNull()).alias(name) for name, same in flags.items()],
+    )

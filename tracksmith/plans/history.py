@@ -190,7 +190,7 @@ def library_changes(spark: SparkSession, root: str) -> DataFrame:
 # Delivery audits ----------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the duplicate audit: the native parser's
 # well-formedness pattern, keys in document order and the last Track ID value.
-_FRAGMENT_SQL = plist.FRAGMENT_PATTERN[1:-2].replace("'", "''")
+_FRAGMENT_SQL = plist.FLAT_FRAGMENT_SQL
 DUPLICATE_RECORD_AUDIT_SQL = f"""
 WITH d AS (
   SELECT DISTINCT ON (library_id, snapshot_at, record_key) library_id, snapshot_at, record_key, record_xml
@@ -260,7 +260,7 @@ def duplicate_record_audit(spark: SparkSession, root: str) -> DataFrame:
     totals = records.groupBy("library_id", "snapshot_at").agg(
         _count().alias("rows"), F.countDistinct("record_key").alias("distinct_rows")
     )
-    parsed = L.with_parse(records.select(*L.RECORD_ID, "record_xml")).where("_ok").dropDuplicates(L.RECORD_ID)
+    parsed = L.well_formed(records.select(*L.RECORD_ID, "record_xml")).dropDuplicates(L.RECORD_ID)
     track_id_text = F.trim(plist.last_field(F.col("_fields"), "Track ID")["v"])
     flags = parsed.select(
         "library_id", "snapshot_at",

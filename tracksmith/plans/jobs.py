@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tracksmith.functions.text import file_key
 from tracksmith.operators import credits as C
 from tracksmith.operators import matching as M
+from tracksmith.operators import playlists as P
 from tracksmith.operators.ranking import number_within_groups, top_k_per_group
 from tracksmith.plans.pipeline import LibraryPipeline
 from tracksmith.schemas import TRACK_COLUMNS
@@ -20,6 +21,7 @@ from tracksmith.session import shared_dir
 from tracksmith.sources.catalog import catalog_csv_round_trip
 from tracksmith.sources import audio as A
 from tracksmith.sources import library as L
+from tracksmith.sources import playlists as PL
 
 TOP_TRACKS = 25
 TOP_RATING = 100
@@ -94,6 +96,11 @@ def read_playlist_entries(spark: SparkSession, root: str) -> DataFrame:
     return LibraryPipeline(spark, root).playlist_entries
 
 
+def playlist_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every playlist in listening order, songs listed more than once included."""
+    return PL.read_playlist_order(LibraryPipeline(spark, root).tables.read_spread("playlist_files", ["library_id", "path"]))
+
+
 def playlist_file_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Playlist files that cannot be read, with the reason."""
     return LibraryPipeline(spark, root).playlist_rejects
@@ -184,6 +191,11 @@ def enrich_playlists(spark: SparkSession, root: str) -> DataFrame:
     return LibraryPipeline(spark, root).playlist_tracks
 
 
+def dropped_playlist_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist entries that ``enrich_playlists`` loses, with the reason and what to repair."""
+    p = LibraryPipeline(spark, root, persist=True)  # the match is read for the join and for its reasons
+    return P.dropped_entries(p.playlist_entries, p.tracks, p.library_tracks)
+
 
 def import_catalog_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The catalog written as header-less CSV in several appends and read back with declared types."""

@@ -267,7 +267,7 @@ WITH latest AS (
   SELECT library_id, {_sql_long('Rating')} AS rating, {_sql_long('Year')} AS year,
          {_sql_long('Play Count')} AS play_count,
          coalesce(starts_with({_sql_last_value('Rating Computed')}, '<true'), false) AS rating_computed
-  FROM d WHERE regexp_full_match(record_xml, '{L.plist.FRAGMENT_PATTERN[1:-2].replace("'", "''")}')
+  FROM d WHERE regexp_full_match(record_xml, '{L.plist.FLAT_FRAGMENT_SQL}')
 )
 """
 
@@ -354,7 +354,7 @@ def decode_play_dates(spark: SparkSession, root: str) -> DataFrame:
 def discover_library_keys(spark: SparkSession, root: str) -> DataFrame:
     """Field names of the latest exports, with value type and how many records carry them."""
     records = L.latest_snapshot(LibraryPipeline(spark, root).tables.library_records)
-    parsed = L.with_parse(records.select(*L.RECORD_ID, "record_xml")).where("_ok").dropDuplicates(L.RECORD_ID)
+    parsed = L.well_formed(records.select(*L.RECORD_ID, "record_xml")).dropDuplicates(L.RECORD_ID)
     pairs = F.array_distinct(F.transform(F.col("_fields"), lambda e: F.struct(e["k"].alias("k"), e["t"].alias("t"))))
     exploded = parsed.select(F.inline(pairs))
     return exploded.groupBy(

@@ -147,26 +147,33 @@ def _parse_id3(buf: bytes, length: int) -> dict:
     end = 10 + size
     if end > len(buf):
         raise Unreadable("ID3 tag size runs past the stored bytes")
-    pos = 10
+    # An unsynchronised tag has a zero byte after each FF: up to version 2.3 throughout, later in the frames' contents.
+    tag = buf[10:end].replace(b"\xff\x00", b"\xff") if flags & 0x80 and major < 4 else buf[10:end]
+    pos = 0
     if flags & 0x40 and major in (3, 4):
-        ext = struct.unpack(">I", buf[10:14])[0] if major == 3 else _synchsafe(buf[10:14])
+        ext = struct.unpack(">I", tag[:4])[0] if major == 3 else _synchsafe(tag[:4])
         pos += ext + (4 if major == 3 else 0)
     out: dict = {}
     id_len, hdr_len = (3, 6) if major == 2 else (4, 10)
-    while pos + hdr_len <= end:
-        fid_raw = buf[pos:pos + id_len]
+    while pos + hdr_len <= len(tag):
+        fid_raw = tag[pos:pos + id_len]
         if fid_raw[0] == 0:
             break  # padding
         if major == 2:
-            fsize = int.from_bytes(buf[pos + 3:pos + 6], "big")
+            fsize = int.from_bytes(tag[pos + 3:pos + 6], "big")
         elif major == 4:
-            fsize = _synchsafe(buf[pos + 4:pos + 8])
+            fsize = _synchsafe(tag[pos + 4:pos + 8])
         else:
-            fsize = struct.unpack(">I", buf[pos + 4:pos + 8])[0]
+            fsize = struct.unpack(">I", tag[pos + 4:pos + 8])[0]
         body_start = pos + hdr_len
-        if body_start + fsize > end:
+        if body_start + fsize > len(tag):
             raise Unreadable(f"ID3 frame {fid_raw!r} runs past the tag")
-        payload = buf[body_start:body_start + fsize]
+        payload = tag[body_start:body_start + fsize]
+        if major == 4:
+            if tag[pos + 9] & 0x01:
+                payload = payload[4:]  # the length that the content has when decoded
+            if flags & 0x80 or tag[pos + 9] & 0x02:
+                payload = payload.replace(b"\xff\x00", b"\xff")
         fid = fid_raw.decode("latin-1")
         if fid in ("TXXX", "TXX"):
             values = _id3_text(payload)

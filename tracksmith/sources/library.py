@@ -2,7 +2,9 @@
 
 ``library_records`` holds one row per entry of the ``Tracks`` dictionary of
 one export (``snapshot_at``) of one library. The raw fragment is parsed in
-the JVM (see :mod:`tracksmith.functions.plist`); fragments that are not a
+the JVM (see :mod:`tracksmith.functions.plist`); the few fragments that its
+expressions don't accept, such as deeply nested ones, are read with an XML
+parser (see :mod:`tracksmith.sources.record_xml`). Fragments that are not a
 well-formed key plus dict go to a rejects table instead of failing the job.
 
 Scale notes: the latest snapshot of each library is found with a grouped
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tracksmith.functions import plist
 from tracksmith.schemas import LIBRARY_FIELDS, LIBRARY_TRACK_COLUMNS
+from tracksmith.sources import record_xml
 
 RECORD_ID = ["library_id", "snapshot_at", "record_key"]
 
@@ -37,11 +40,15 @@ def latest_snapshot(records: DataFrame) -> DataFrame:
     return records.join(latest, ["library_id", "snapshot_at"], "left_semi")
 
 
-def with_parse(records: DataFrame) -> DataFrame:
-    """Add ``_ok`` (well-formed) and ``_fields`` (key/type/value triples in order)."""
-    return records.withColumn("_ok", plist.is_well_formed("record_xml")).withColumn(
-        "_fields", F.when(F.col("_ok"), plist.fields("record_xml"))
-    )
+def well_formed(records: DataFrame) -> DataFrame:
+    """Well-formed fragments with ``_fields``: key/type/value triples in document order."""
+    accepted = plist.is_well_formed("record_xml")
+    flat = records.where(accepted).withColumn("_fields", plist.fields("record_xml"))
+    return flat.unionByName(_read_as_xml(records.where(~accepted)).where("_fields IS NOT NULL"))
+
+
+def _read_as_xml(records: DataFrame) -> DataFrame:
+    return records.withColumn("_fields", record_xml.fields("record_xml"))
 
 
 def with_field_map(parsed: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def parsed_tracks(records: DataFrame, extra: list[str] | None = None) -> DataFra
     ``received_at`` or ``record_key``).
     """
     keep = list(dict.fromkeys(RECORD_ID + (extra or [])))
-    parsed = with_field_map(with_parse(records.select(*keep, "record_xml")).where("_ok"))
+    parsed = with_field_map(well_formed(records.select(*keep, "record_xml")))
     typed = parsed.select(*keep, *typed_fields())
     return typed.dropDuplicates(RECORD_ID)
 
@@ -85,8 +92,8 @@ def read_library_tracks(records: DataFrame, spread_to: int | None = None) -> Dat
 def record_rejects(records: DataFrame) -> DataFrame:
     """Fragments (any snapshot, repeats once) that are not well-formed entries."""
     return (
-        records.select(*RECORD_ID, "record_xml")
-        .where(~plist.is_well_formed("record_xml"))
+        _read_as_xml(records.select(*RECORD_ID, "record_xml").where(~plist.is_well_formed("record_xml")))
+        .where("_fields IS NULL")
         .select(*RECORD_ID, plist.reject_reason("record_xml").alias("reason"))
         .dropDuplicates(RECORD_ID)
     )
@@ -94,7 +101,9 @@ def record_rejects(records: DataFrame) -> DataFrame:
 
 def widen_records(records: DataFrame) -> DataFrame:
     """Every distinct well-formed fragment as a map of all its fields as text."""
-    parsed = with_field_map(with_parse(records.select(*RECORD_ID, "record_xml")).where("_ok"))
+    parsed = well_formed(records.select(*RECORD_ID, "record_xml"))
+    # Keys are decoded first: one key may be written in several ways.
+    named = F.transform("_fields", lambda e: F.struct(plist.decode_entities(e["k"]).alias("k"), e["t"].alias("t"), e["v"].alias("v")))
+    parsed = with_field_map(parsed.withColumn("_fields", named))
     as_text = F.transform_values(F.col("_map"), lambda k, v: plist.value_text(v))
-    decoded_keys = F.transform_keys(as_text, lambda k, v: plist.decode_entities(k))
-    return parsed.select(*RECORD_ID, decoded_keys.alias("fields")).dropDuplicates(RECORD_ID)
+    return parsed.select(*RECORD_ID, as_text.alias("fields")).dropDuplicates(RECORD_ID)

@@ -7,11 +7,12 @@ well-formed property list, or whose ``Playlists`` is an empty array, is
 rejected with a reason instead of failing the job. The playlist is named
 after the first element of ``Playlists``, or the file's stem when that or
 its ``Name`` is absent. One row is produced per value of the ``Tracks``
-dictionary; ``Playlist Items`` is not used, so order and repeats within a
-playlist are not kept.
+dictionary (:func:`read_playlist_entries`), or per element of the first
+playlist's ``Playlist Items`` in listening order, repeats included
+(:func:`read_playlist_order`).
 
-Scale notes: a map-only stage; each file is parsed once in one task and
-its rows are emitted together, and only the five entry fields leave
+Scale notes: a map-only stage; each file is parsed once in one task, its
+rows leave in frames of bounded size, and only the fields asked for leave
 Python. Files are never shuffled as bytes.
 """
 
@@ -20,7 +21,9 @@ from __future__ import annotations
 import plistlib
 import sys
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -34,6 +37,13 @@ PARSED_SCHEMA = (
     "track_id bigint, name string, artist string, album_artist string, album string"
 )
 ENTRY_COLUMNS = ["library_id", "path", "playlist", "track_id", "name", "artist", "album_artist", "album"]
+ORDER_SCHEMA = (
+    "library_id bigint, path string, playlist_name string, position bigint, "
+    "track_id bigint, name string, artist string, album_artist string, album string"
+)
+ORDER_COLUMNS = ["library_id", "path", "playlist", "position", "track_id", "name", "artist", "album_artist", "album"]
+# Rows of a frame that leaves Python.
+FRAME_ROWS = 10_000
 
 _ENTRY_FIELDS = [("Name", "name"), ("Artist", "artist"), ("Album Artist", "album_artist"), ("Album", "album")]
 _VALUE_TAGS = {"string", "integer", "real", "true", "false", "date", "data", "array", "dict"}
@@ -56,6 +66,19 @@ class _Malformed(Exception):
     """The document is XML but not a property list of the expected shape."""
 
 
+class Playlist(NamedTuple):
+    """What one file holds: its records in file order, and the Track ID of each list element in listening order."""
+
+    name: str | None
+    error: str | None
+    entries: list[dict]
+    items: list[int | None]
+
+
+def _rejected(reason: str) -> Playlist:
+    return Playlist(None, reason, [], [])
+
+
 def _pairs(d: ET.Element):
     """(key text, value element) pairs of a plist <dict> element."""
     children = list(d)
@@ -90,15 +113,25 @@ def _check_tree(el: ET.Element) -> None:
             raise _Malformed(f"unexpected <{child.tag}>")
 
 
-def parse_playlist(content: bytes | None) -> tuple[str | None, str | None, list[dict]]:
-    """(playlist name or None, error or None, entries) for one file's bytes.
+def _items(playlist: ET.Element) -> list[int | None]:
+    """The Track ID of each element of a playlist's items, null for an element without one."""
+    listed = dict(_pairs(playlist)).get("Playlist Items")
+    if listed is None or listed.tag != "array":
+        return []
+    _check_tree(listed)
+    found = (dict(_pairs(item)).get("Track ID") if item.tag == "dict" else None for item in listed)
+    return [None if track_id is None else _as_int(_scalar(track_id)) for track_id in found]
+
+
+def read_playlist(content: bytes | None) -> Playlist:
+    """The records and the listening order of one file's bytes, or why it can't be read.
 
     The XML is parsed by the C parser of ``xml.etree``; only the values the
-    job needs are converted to Python objects. Entities are decoded by the
+    jobs need are converted to Python objects. Entities are decoded by the
     XML parser, so text is exactly as exported.
     """
     if content is None or len(content) == 0:
-        return None, "empty file", []
+        return _rejected("empty file")
     raw = bytes(content)
     try:
         if raw.startswith(b"bplist"):
@@ -107,17 +140,18 @@ def parse_playlist(content: bytes | None) -> tuple[str | None, str | None, list[
         if root.tag != "plist" or len(root) != 1 or root[0].tag != "dict":
             raise _Malformed("top level is not a dictionary")
         top = dict(_pairs(root[0]))
-        name = None
+        name, items = None, []
         lists = top.get("Playlists")
         if lists is not None and lists.tag == "array":
             # An empty array is rejected; a value that is not an array counts as absent.
             if len(lists) == 0:
-                return None, "Playlists is an empty array", []
+                return _rejected("Playlists is an empty array")
             _check_tree(lists)
             first = lists[0]
             if first.tag == "dict":
                 found = dict(_pairs(first)).get("Name")
                 name = None if found is None else str(_scalar(found))
+                items = _items(first)
         entries = []
         tracks = top.get("Tracks")
         if tracks is not None and tracks.tag == "dict":
@@ -129,25 +163,33 @@ def parse_playlist(content: bytes | None) -> tuple[str | None, str | None, list[
                 tid = fields.get("Track ID")
                 e["track_id"] = _as_int(_scalar(tid)) if tid is not None else None
                 entries.append(e)
-        return name, None, entries
+        return Playlist(name, None, entries, items)
     except (ET.ParseError, _Malformed, ValueError) as e:
-        return None, f"not a well-formed property list: {type(e).__name__}: {e}"[:300], []
+        return _rejected(f"not a well-formed property list: {type(e).__name__}: {e}"[:300])
     except Exception as e:  # any other decoder failure means the file is unreadable
-        return None, f"not a well-formed property list: {type(e).__name__}", []
+        return _rejected(f"not a well-formed property list: {type(e).__name__}")
+
+
+def parse_playlist(content: bytes | None) -> tuple[str | None, str | None, list[dict]]:
+    """(playlist name or None, error or None, entries) for one file's bytes."""
+    playlist = read_playlist(content)
+    return playlist.name, playlist.error, playlist.entries
 
 
-def _from_document(doc) -> tuple[str | None, str | None, list[dict]]:
+def _from_document(doc) -> Playlist:
     """The same fields from an already decoded (binary) property list."""
     if not isinstance(doc, dict):
-        return None, "top level is not a dictionary", []
-    name = None
+        return _rejected("top level is not a dictionary")
+    name, items = None, []
     lists = doc.get("Playlists")
     if isinstance(lists, list):
         if not lists:
-            return None, "Playlists is an empty array", []
-        first = lists[0]
-        if isinstance(first, dict) and first.get("Name") is not None:
-            name = _text(first["Name"])
+            return _rejected("Playlists is an empty array")
+        if isinstance(lists[0], dict):
+            name = _text(lists[0].get("Name"))
+            listed = lists[0].get("Playlist Items")
+            listed = listed if isinstance(listed, list) else []
+            items = [_as_int(item.get("Track ID")) if isinstance(item, dict) else None for item in listed]
     entries = []
     tracks = doc.get("Tracks") or {}
     if isinstance(tracks, dict):
@@ -156,30 +198,67 @@ def _from_document(doc) -> tuple[str | None, str | None, list[dict]]:
                 e = {col: _text(rec.get(key)) for key, col in _ENTRY_FIELDS}
                 e["track_id"] = _as_int(rec.get("Track ID"))
                 entries.append(e)
-    return name, None, entries
+    return Playlist(name, None, entries, items)
+
+
+def _frames(rows: Iterable[tuple], schema: str) -> Iterator[pd.DataFrame]:
+    """Rows as data frames of bounded size."""
+    columns = [column.split() for column in schema.split(", ")]
+    rows = iter(rows)
+    while part := list(islice(rows, FRAME_ROWS)):
+        frame = pd.DataFrame.from_records(part, columns=[name for name, _ in columns])
+        yield frame.astype({name: "Int64" for name, kind in columns if kind == "bigint"})
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [c.split()[0] for c in PARSED_SCHEMA.split(", ")]
-    for pdf in batches:
-        out = []
+    def rows(pdf: pd.DataFrame) -> Iterator[tuple]:
         for lib, path, content in zip(pdf["library_id"], pdf["path"], pdf["content"]):
             name, err, entries = parse_playlist(content)
-            out.append((lib, path, "file", name, err, None, None, None, None, None))
+            yield lib, path, "file", name, err, None, None, None, None, None
             for e in entries:
-                out.append((lib, path, "entry", name, None, e["track_id"], e["name"], e["artist"], e["album_artist"], e["album"]))
-        frame = pd.DataFrame.from_records(out, columns=cols)
-        frame["track_id"] = frame["track_id"].astype("Int64")
-        yield frame
+                yield lib, path, "entry", name, None, e["track_id"], e["name"], e["artist"], e["album_artist"], e["album"]
+
+    for pdf in batches:
+        yield from _frames(rows(pdf), PARSED_SCHEMA)
+
+
+def _order_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(pdf: pd.DataFrame) -> Iterator[tuple]:
+        for lib, path, content in zip(pdf["library_id"], pdf["path"], pdf["content"]):
+            playlist = read_playlist(content)
+            records = {e["track_id"]: e for e in playlist.entries if e["track_id"] is not None}  # the last record of an ID counts
+            for position, track_id in enumerate(playlist.items, 1):
+                e = records.get(track_id, {})
+                yield (lib, path, playlist.name, position, track_id, *(e.get(column) for _, column in _ENTRY_FIELDS))
+
+    for pdf in batches:
+        yield from _frames(rows(pdf), ORDER_SCHEMA)
 
 
 def parse_playlist_files(playlist_files: DataFrame) -> DataFrame:
     """One ``file`` row per .xml file (with error) and one ``entry`` row per track record."""
-    xml = playlist_files.where(extension("path") == "xml").select("library_id", "path", "content")
-    parsed = xml.mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return _named(_xml_files(playlist_files).mapInPandas(_parse_batches, PARSED_SCHEMA))
+
+
+def _xml_files(playlist_files: DataFrame) -> DataFrame:
+    return playlist_files.where(extension("path") == "xml").select("library_id", "path", "content")
+
+
+def _named(parsed: DataFrame) -> DataFrame:
+    """Playlists without a name are called after their file."""
     return parsed.withColumn("playlist", F.coalesce(F.col("playlist_name"), stem("path"))).drop("playlist_name")
 
 
+def read_playlist_order(playlist_files: DataFrame) -> DataFrame:
+    """One row per element of each file's first playlist, numbered from 1 in listening order.
+
+    A song that is listed twice has two rows. An element whose record is missing
+    from the file keeps its row, with null name, artist and albums; a record that no
+    element names has none. Unreadable files and files without a list give no rows.
+    """
+    return _named(_xml_files(playlist_files).mapInPandas(_order_batches, ORDER_SCHEMA)).select(*ORDER_COLUMNS)
+
+
 def entries_from_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("row_kind") == "entry").select(*ENTRY_COLUMNS)
 
