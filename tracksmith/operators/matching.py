@@ -97,3 +97,26 @@ def unmatched_files(matched: DataFrame) -> DataFrame:
     return matched.where(F.col("match_tier").isNull()).select(
         *FILE_TAG_COLUMNS, "file_key", "artist_key", "album_key"
     )
+
+
+def published_credits(file_tags: DataFrame, exported_tracks: DataFrame) -> DataFrame:
+    """The distinct credits that matching all files with each export alone would publish.
+
+    ``exported_tracks`` holds the tracks of any number of exports per library; the result has
+    (library_id, snapshot_at, credit). Files aren't paired with tracks for this. A track is
+    matched if a file has its keys, or if its file name has a file whose keys no track of that
+    export has, as such a file falls back to the name. Counting distinct keys tells both.
+    """
+    name, export = ["library_id", "file_key"], ["library_id", "snapshot_at", "file_key"]
+    files = file_keys(file_tags).select(*KEYS).distinct()
+    files_of_name = files.groupBy(*name).agg(F.count(F.lit(1)).alias("_files"))
+    tracks = track_keys(exported_tracks).where("file_key != ''").select(*KEYS, "snapshot_at", F.col("artist").alias("credit")).distinct()
+    exported = tracks.select(*KEYS, "snapshot_at").distinct().join(files.withColumn("_strict", F.lit(True)), KEYS, "left")
+    taken = exported.groupBy(*export).agg(F.count("_strict").alias("_taken"))
+    return (
+        tracks.join(files_of_name, name)
+        .join(taken, export)
+        .join(files.withColumn("_strict", F.lit(True)), KEYS, "left")
+        .where("_strict OR _files > _taken")
+        .select("library_id", "snapshot_at", "credit").distinct()
+    )
