@@ -144,7 +144,7 @@ def encode(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
     kept = [name for name in vectors.columns if name not in ("x", "code", "error")]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = [SearchTree(book) for book in codebooks]
+        trees = [SearchTree(book) for book in codebooks if len(book)]  # without entries there are no rows either
         for batch in batches:
             if len(batch):
                 cut = _parts(batch["x"], len(trees))
