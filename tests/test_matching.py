@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from urllib.parse import unquote
 
+from pyspark.sql import functions as F
+
 from tracksmith.operators import matching as M
 from tracksmith.plans.pipeline import LibraryPipeline
 
@@ -77,3 +79,17 @@ def test_published_columns_and_provenance(spark, small):
     assert p.tracks.dtypes[2] == ("match_tier", "int")
     unmatched = p.unmatched
     assert unmatched.where("file_key is null or artist_key is null or album_key is null").count() == 0
+
+
+def test_a_common_file_name_is_dealt_over_tasks(spark, data_root, monkeypatch):
+    """With shares of three files, many names of the sample are common; the rows stay the same."""
+    p = LibraryPipeline(spark, os.path.join(data_root, "odd"))
+    hot = p.file_tags.withColumn("file_path", F.concat(F.col("file_path"), F.lit("/01 Intro.mp3"))).limit(200)
+    files, intro = p.file_tags.unionByName(hot), F.lit("file:///x/01%20intro.mp3")
+    tracks = p.library_tracks.withColumn("location", F.when(F.col("track_id") % 7 == 0, intro).otherwise(F.col("location"))).persist()
+    whole = Counter(M.build_tracks(files, tracks).collect())
+    monkeypatch.setattr(M, "FILES_PER_SHARE", 3)
+    assert sum(whole.values()) > 1000 and Counter(M.build_tracks(files, tracks).collect()) == whole
+    dealt, _ = M.deal_common_names(M.file_keys(files), M.track_keys(tracks))
+    sizes = [r["count"] for r in dealt.groupBy("library_id", "file_key", "share").count().collect()]
+    assert max(sizes) < 15

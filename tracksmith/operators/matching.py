@@ -12,8 +12,9 @@ become '' and match each other, as in the original reports.
 Scale notes: both tiers are equi-joins on (library_id, keys) and shuffle on
 those keys, so a large library spreads over many partitions. A common file
 name shared by many files and tracks (``01 Intro.m4a``) makes tier 2 grow
-as the product of both sides; that output is required, and adaptive
-execution's skew-join handling splits such partitions across tasks.
+as the product of both sides, and that output is required. Such names are
+counted first. Their files are dealt over shares of bounded size, and their
+tracks are repeated for each share, so no name fills a single task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tracksmith.functions.text import file_key, location_file_key, normalize_key
 from tracksmith.schemas import FILE_TAG_COLUMNS, TRACK_COLUMNS
 
 KEYS = ["library_id", "file_key", "artist_key", "album_key"]
+# Files of one name that are matched in one task, on average.
+FILES_PER_SHARE = 10_000
 
 
 def file_keys(file_tags: DataFrame) -> DataFrame:
@@ -63,23 +66,37 @@ def match_strict(file_tags: DataFrame, library_tracks: DataFrame) -> DataFrame:
     )
 
 
+def deal_common_names(files: DataFrame, tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column ``share``: each file in one share of its name, each track in all of them.
+
+    Names with few files have the single share 0.
+    """
+    name = ["library_id", "file_key"]
+    counts = files.groupBy(*name).agg(F.ceil(F.count(F.lit(1)) / FILES_PER_SHARE).alias("_shares"))
+    common = counts.where("_shares > 1")
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = files.join(common, name, "left").withColumn("share", F.pmod(F.xxhash64("file_path"), shares))
+    repeated = tracks.join(common, name, "left").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    return dealt.drop("_shares"), repeated.drop("_shares")
+
+
 def match_files(file_tags: DataFrame, library_tracks: DataFrame) -> DataFrame:
     """Both tiers, keeping every file and track column plus the keys and ``match_tier``.
 
     File-side keys are kept as ``file_key``, ``artist_key``, ``album_key``.
     """
-    files = file_keys(file_tags)
-    tracks = track_keys(library_tracks).drop("snapshot_at")
-    strict = files.join(tracks, KEYS, "inner").withColumn("match_tier", F.lit(1))
-    rest = files.join(tracks.select(*KEYS), KEYS, "left_anti")
+    files, tracks = deal_common_names(file_keys(file_tags), track_keys(library_tracks).drop("snapshot_at"))
+    keys = [*KEYS, "share"]
+    strict = files.join(tracks, keys, "inner").withColumn("match_tier", F.lit(1))
+    rest = files.join(tracks.select(*keys), keys, "left_anti")
     # Remote tracks have no file; every file has a name, so they match nothing and would only crowd one key.
     by_name = tracks.where("file_key != ''").drop("artist_key", "album_key").withColumn("_hit", F.lit(True))
     fallback = (
-        rest.join(by_name, ["library_id", "file_key"], "left")
+        rest.join(by_name, ["library_id", "file_key", "share"], "left")
         .withColumn("match_tier", F.when(F.col("_hit"), F.lit(2)))
         .drop("_hit")
     )
-    return strict.unionByName(fallback)
+    return strict.unionByName(fallback).drop("share")
 
 
 def publish_tracks(matched: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def update_artist_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def expand_tracks_by_artist(spark: SparkSession, root: str) -> DataFrame:
     """One published row per track and individual artist, from the updated catalog."""
-    return LibraryPipeline(spark, root).artist_tracks
+    return LibraryPipeline(spark, root, persist=True).artist_tracks  # the match gives the rows and the credits to split
 
 
 def suspicious_split_fragments(spark: SparkSession, root: str) -> DataFrame:

@@ -412,12 +412,12 @@ def artist_play_totals_of(artist_tracks: DataFrame) -> DataFrame:
 
 def artist_play_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per library and individual artist: tracks, plays, top-rated tracks, listening time."""
-    return artist_play_totals_of(LibraryPipeline(spark, root).artist_tracks)
+    return artist_play_totals_of(LibraryPipeline(spark, root, persist=True).artist_tracks)
 
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
     """Per library, the 25 individual artists with the most plays."""
-    totals = artist_play_totals_of(LibraryPipeline(spark, root).artist_tracks)
+    totals = artist_play_totals_of(LibraryPipeline(spark, root, persist=True).artist_tracks)
     order = [F.col("plays").desc(), F.col("tracks").desc(), F.col("artist").asc_nulls_last()]
     return top_k_per_group(totals, ["library_id"], order, TOP_ARTISTS, "rank").select(
         "library_id", F.col("rank").cast("int"), "artist", "plays", "tracks"
@@ -426,7 +426,7 @@ def top_artists(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_library_artist_reach(spark: SparkSession, root: str) -> DataFrame:
     """Per individual artist: libraries holding it, rows and plays."""
-    a = LibraryPipeline(spark, root).artist_tracks
+    a = LibraryPipeline(spark, root, persist=True).artist_tracks
     return a.groupBy("artist").agg(
         F.countDistinct("library_id").alias("libraries"), _count().alias("tracks"), _plays().alias("plays")
     )
@@ -434,7 +434,7 @@ def cross_library_artist_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_artists(spark: SparkSession, root: str) -> DataFrame:
     """Per library, a sketch estimate (1% standard error) of distinct individual artists."""
-    a = LibraryPipeline(spark, root).artist_tracks
+    a = LibraryPipeline(spark, root, persist=True).artist_tracks
     return a.groupBy("library_id").agg(
         F.approx_count_distinct("artist", DISTINCT_ARTISTS_RSD).cast("double").alias("approx_artists")
     )
