@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from tracksmith.functions import plist
 from tracksmith.plans.pipeline import LibraryPipeline
 from tracksmith.sources import library as L
+from tracksmith.sources.tables import as_instants, instant_literal, instant_micros
 from tracksmith.sources.versioned import VersionedTable
 
 CURRENT_COLUMNS = [
     "library_id", "persistent_id", "track_id", "name", "artist", "album_artist", "lib_album",
     "location", "play_count", "play_date_utc", "rating", "last_seen_at", "removed",
 ]
-_VALUE_COLUMNS = CURRENT_COLUMNS[2:11]
+VALUE_COLUMNS = CURRENT_COLUMNS[2:11]
 
 
 def _count():
@@ -55,7 +56,7 @@ def snapshot_pairs(records: DataFrame) -> DataFrame:
 def _latest_values(recs: DataFrame) -> DataFrame:
     """One row per (library_id, persistent_id): the values of its newest record."""
     newest = F.max_by(
-        F.struct(*[F.col(c) for c in _VALUE_COLUMNS], F.col("snapshot_at").alias("last_seen_at")),
+        F.struct(*[F.col(c) for c in VALUE_COLUMNS], F.col("snapshot_at").alias("last_seen_at")),
         F.struct("snapshot_at", "record_key"),
     )
     return recs.groupBy("library_id", "persistent_id").agg(newest.alias("_v")).select(
@@ -70,10 +71,15 @@ def _with_removed(current: DataFrame, library_latest: DataFrame) -> DataFrame:
     )
 
 
+def newest_tracks(recs: DataFrame, library_latest: DataFrame) -> DataFrame:
+    """One current row per track from any of its records, its newest one included."""
+    return _with_removed(_latest_values(recs), library_latest)
+
+
 def current_tracks(records: DataFrame) -> DataFrame:
     """One current row per library track across all exports (the batch definition)."""
     latest = records.groupBy("library_id").agg(F.max("snapshot_at").alias("latest_snapshot_at"))
-    return _with_removed(_latest_values(track_records(records)), latest)
+    return newest_tracks(track_records(records), latest)
 
 
 def merge_current_tracks(state: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -83,14 +89,14 @@ def merge_current_tracks(state: DataFrame | None, batch: DataFrame) -> DataFrame
     the merge keeps, per track, the value with the greatest
     (snapshot_at, record_key), so any batch order gives the same result.
     """
-    recs = track_records(batch).select("library_id", "persistent_id", "snapshot_at", "record_key", *_VALUE_COLUMNS)
+    recs = track_records(batch).select("library_id", "persistent_id", "snapshot_at", "record_key", *VALUE_COLUMNS)
     if state is not None:
         old = state.select(
-            "library_id", "persistent_id", F.col("last_seen_at").alias("snapshot_at"), "record_key", *_VALUE_COLUMNS
+            "library_id", "persistent_id", F.col("last_seen_at").alias("snapshot_at"), "record_key", *VALUE_COLUMNS
         )
         recs = old.unionByName(recs)
     newest = F.max_by(
-        F.struct(*[F.col(c) for c in _VALUE_COLUMNS], F.col("snapshot_at").alias("last_seen_at"), "record_key"),
+        F.struct(*[F.col(c) for c in VALUE_COLUMNS], F.col("snapshot_at").alias("last_seen_at"), "record_key"),
         F.struct("snapshot_at", "record_key"),
     )
     return recs.groupBy("library_id", "persistent_id").agg(newest.alias("_v")).select("library_id", "persistent_id", "_v.*")
@@ -103,9 +109,23 @@ def merge_library_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame
     return latest
 
 
+def received_between(records: DataFrame, since: int | None, until: int | None) -> DataFrame:
+    """Records that arrived in a span of time (microseconds since 1970, both ends included).
+
+    Rows that tie with a run's last one may arrive after it, so the next run starts with them again. Merging twice is harmless.
+    """
+    if since is not None:
+        records = records.where(F.col("received_at") >= instant_literal(records, "received_at", since))
+    if until is not None:
+        records = records.where(F.col("received_at") <= instant_literal(records, "received_at", until))
+    return records
+
+
 def upsert_batch(spark: SparkSession, records: DataFrame, state_dir: str, received_until_micros: int | None = None) -> int:
     """Merge rows received since the last committed run (and up to ``received_until_micros``).
 
+    Pass ``records`` as stored (:meth:`Tables.read_raw`): the time filter then reaches the scan.
+
     State lives in a versioned table under ``state_dir``: the newest values
     per track, the newest snapshot per library, and the received_at
     watermark (epoch microseconds). A stopped run leaves no commit and is
@@ -113,15 +133,11 @@ def upsert_batch(spark: SparkSession, records: DataFrame, state_dir: str, receiv
     """
     table = VersionedTable(spark, state_dir)
     version, meta = table.latest()
-    received = F.unix_micros("received_at")
-    batch = records
-    if meta.get("watermark") is not None:
-        batch = batch.where(received >= F.lit(int(meta["watermark"])))  # rows tied with the last one may come later; merging twice is harmless
-    if received_until_micros is not None:
-        batch = batch.where(received <= F.lit(int(received_until_micros)))
-    new_mark = batch.agg(F.max(received).alias("m")).collect()[0]["m"]
+    batch = received_between(records, meta.get("watermark"), received_until_micros)
+    new_mark = batch.agg(F.max(instant_micros(batch, "received_at")).alias("m")).collect()[0]["m"]
     if new_mark is None:
         return -1 if version is None else version
+    batch = as_instants(batch)
     merged = merge_current_tracks(table.read("tracks", version), batch)
     latest = merge_library_latest(table.read("library_latest", version), batch)
     return table.commit({"tracks": merged, "library_latest": latest}, {"watermark": int(new_mark)})

@@ -65,16 +65,19 @@ def typed_fields(map_col: str = "_map", wanted: list[tuple[str, str, str]] | Non
     return out
 
 
+def typed_records(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Well-formed fragments of ``records`` as typed rows, as often as they were delivered."""
+    keep = list(dict.fromkeys(RECORD_ID + (extra or [])))
+    return with_field_map(well_formed(records.select(*keep, "record_xml"))).select(*keep, *typed_fields())
+
+
 def parsed_tracks(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Well-formed fragments of ``records`` as typed rows, one per distinct fragment.
 
     ``extra`` names further input columns to carry (for example
     ``received_at`` or ``record_key``).
     """
-    keep = list(dict.fromkeys(RECORD_ID + (extra or [])))
-    parsed = with_field_map(well_formed(records.select(*keep, "record_xml")))
-    typed = parsed.select(*keep, *typed_fields())
-    return typed.dropDuplicates(RECORD_ID)
+    return typed_records(records, extra).dropDuplicates(RECORD_ID)
 
 
 def read_library_tracks(records: DataFrame, spread_to: int | None = None) -> DataFrame:
@@ -91,11 +94,15 @@ def read_library_tracks(records: DataFrame, spread_to: int | None = None) -> Dat
 
 def record_rejects(records: DataFrame) -> DataFrame:
     """Fragments (any snapshot, repeats once) that are not well-formed entries."""
+    return rejected_records(records).dropDuplicates(RECORD_ID)
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Fragments that are not well-formed entries, with the reason, as often as they were delivered."""
     return (
         _read_as_xml(records.select(*RECORD_ID, "record_xml").where(~plist.is_well_formed("record_xml")))
         .where("_fields IS NULL")
         .select(*RECORD_ID, plist.reject_reason("record_xml").alias("reason"))
-        .dropDuplicates(RECORD_ID)
     )
 
 

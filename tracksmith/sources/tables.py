@@ -39,6 +39,22 @@ def as_instants(df: DataFrame) -> DataFrame:
     return df.withColumns({c: utc_instant(F.col(c)) for c in ntz}) if ntz else df
 
 
+def instant_literal(df: DataFrame, column: str, micros: int) -> Column:
+    """An instant (microseconds since 1970) in the type of a stored time column.
+
+    Comparing the column itself with it lets the scan skip files and row groups, which comparing a converted column doesn't.
+    """
+    if isinstance(df.schema[column].dataType, TimestampNTZType):
+        return F.expr(f"timestampadd(MICROSECOND, {int(micros)}L, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    return F.timestamp_micros(F.lit(int(micros)))
+
+
+def instant_micros(df: DataFrame, column: str) -> Column:
+    """A stored time column, whatever its type, in microseconds since 1970."""
+    ntz = isinstance(df.schema[column].dataType, TimestampNTZType)
+    return F.unix_micros(utc_instant(F.col(column)) if ntz else F.col(column))
+
+
 class Tables:
     """Lazy readers for the input tables under one root folder."""
 
@@ -48,7 +64,11 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table with UTC wall-clock columns (``timestamp_ntz``) as instants (``timestamp``)."""
-        return as_instants(self.spark.read.parquet(table_path(self.root, name)))
+        return as_instants(self.read_raw(name))
+
+    def read_raw(self, name: str) -> DataFrame:
+        """The table as stored, for jobs that filter on its times before they convert them."""
+        return self.spark.read.parquet(table_path(self.root, name))
 
     def spread_partitions(self, name: str) -> int | None:
         """Partitions to spread ``name`` over before per-row parsing, or None if it needs none.
