@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+from tracksmith.plans.csv_reports import publish_csv_reports
 from tracksmith.plans.jobs import top_tracks
+from tracksmith.plans.pipeline import LibraryPipeline
 from tracksmith.schemas import TRACK_COLUMNS
 from tracksmith.sources.csv_tables import export_csv, read_csv_table, rename_published, select_existing
 
@@ -34,3 +36,14 @@ def test_integer_text_forms(spark, tmp_path):
     schema = spark.createDataFrame([], "track_id long, color string").schema
     rows = read_csv_table(spark, str(path), schema).collect()
     assert [tuple(r) for r in rows] == [(7, "010303"), (None, "8e7266")]
+
+
+def test_all_reports_are_read_back_equal(spark, tiny, tmp_path):
+    rows = publish_csv_reports(spark, tiny, str(tmp_path)).persist()
+    p = LibraryPipeline(spark, tiny)
+    expected = {"top_tracks": top_tracks(spark, tiny), "artist_tracks": p.artist_tracks, "playlist_tracks": p.playlist_tracks}
+    for name, table in expected.items():
+        report = rows.where(rows.report == name).select(*table.columns)
+        assert report.dtypes == table.dtypes
+        assert Counter(map(tuple, report.collect())) == Counter(map(tuple, table.collect())), name
+    assert spark.read.text(f"{tmp_path}/playlist_tracks").first()[0].startswith("playlist,library_id,file_path,match_tier,Canción")

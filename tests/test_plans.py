@@ -46,4 +46,4 @@ def test_library_scan_reads_only_needed_columns(spark, small):
 def test_artist_rows_need_one_match(spark, tiny):
     """The match is kept, not planned again for the credits that the catalog lacks."""
     plan = jobs.expand_tracks_by_artist(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
-    assert "share" in plan and not _outside_cache(plan, ("share",))
+    assert "file_key" in plan and not _outside_cache(plan, ("file_key",))

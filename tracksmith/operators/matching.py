@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tracksmith.functions.text import file_key, location_file_key, normalize_key
 from tracksmith.schemas import FILE_TAG_COLUMNS, TRACK_COLUMNS
+from tracksmith.session import stored
 
 KEYS = ["library_id", "file_key", "artist_key", "album_key"]
 # Files of one name that are matched in one task, on average.
@@ -69,12 +70,14 @@ def match_strict(file_tags: DataFrame, library_tracks: DataFrame) -> DataFrame:
 def deal_common_names(files: DataFrame, tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with a column ``share``: each file in one share of its name, each track in all of them.
 
-    Names with few files have the single share 0.
+    The names are counted at once; usually none is common, and then everything is in share 0.
     """
     name = ["library_id", "file_key"]
     counts = files.groupBy(*name).agg(F.ceil(F.count(F.lit(1)) / FILES_PER_SHARE).alias("_shares"))
     common = counts.where("_shares > 1")
-    shares = F.coalesce("_shares", F.lit(1))
+    if common.isEmpty():
+        return files.withColumn("share", F.lit(0)), tracks.withColumn("share", F.lit(0))
+    common, shares = stored(common, "common-names"), F.coalesce("_shares", F.lit(1))
     dealt = files.join(common, name, "left").withColumn("share", F.pmod(F.xxhash64("file_path"), shares))
     repeated = tracks.join(common, name, "left").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
     return dealt.drop("_shares"), repeated.drop("_shares")

@@ -17,7 +17,7 @@ from tracksmith.operators import playlists as P
 from tracksmith.operators.ranking import number_within_groups, top_k_per_group
 from tracksmith.plans.pipeline import LibraryPipeline
 from tracksmith.schemas import TRACK_COLUMNS
-from tracksmith.session import shared_dir
+from tracksmith.session import shared_dir, stored
 from tracksmith.sources.catalog import catalog_csv_round_trip
 from tracksmith.sources import audio as A
 from tracksmith.sources import library as L
@@ -193,8 +193,9 @@ def enrich_playlists(spark: SparkSession, root: str) -> DataFrame:
 
 def dropped_playlist_entries(spark: SparkSession, root: str) -> DataFrame:
     """Playlist entries that ``enrich_playlists`` loses, with the reason and what to repair."""
-    p = LibraryPipeline(spark, root, persist=True)  # the match is read for the join and for its reasons
-    return P.dropped_entries(p.playlist_entries, p.tracks, p.library_tracks)
+    p = LibraryPipeline(spark, root)
+    tracks = stored(p.tracks.select("library_id", "track_id", "title", "album_artist", "album"), "matched-texts")  # read once per reason
+    return P.dropped_entries(p.playlist_entries, tracks, p.library_tracks)
 
 
 def import_catalog_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

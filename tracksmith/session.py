@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; applied by ``configure`` where unset.
 RECOMMENDED_CONF = {
@@ -41,3 +41,10 @@ def shared_dir(spark: SparkSession, name: str, unique: bool = True) -> str:
     """A folder below the shared checkpoint folder for ``name`` (a fresh one if ``unique``)."""
     suffix = f"-{uuid.uuid4().hex[:12]}" if unique else ""
     return f"{checkpoint_root(spark)}/tracksmith/{name}{suffix}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder below the shared checkpoint folder and read back, so later steps have a short plan."""
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
