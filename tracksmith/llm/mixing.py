@@ -147,8 +147,8 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_table(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it."""
-    decided = copies_to_take(docs).select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies")
+    decided = copies_to_take(docs).select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies"))
     sized = docs.withColumn("_words", F.size(words(F.col("text"))))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size"))
-    taken = sized.join(decided.where("copies > 0"), same)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    taken = sized.join(decided.where("_copies > 0"), same)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

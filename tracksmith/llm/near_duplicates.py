@@ -46,7 +46,8 @@ LEAST_PERCENT = 80
 # 1,000,000 lies below, far fewer than share no band.
 LEAST_ESTIMATE = 0.55
 CELLS_PER_LONG = 16
-REMEMBERED_SHINGLES = 1_000_000  # about 100 MB a task
+REMEMBERED_WORDS = 400_000  # about 60 MB a task
+REMEMBERED_SHINGLES = 3_000_000  # 24 MB a task
 # Leaders are tried again while a pass links at least one in so many texts; the last pass finds what is left.
 WORTH_A_PASS = 4
 SKETCH = "doc_id long, n_shingles long, words_key binary, bands array<long>, signature array<long>"
@@ -56,10 +57,10 @@ _FACTORS = np.random.default_rng(1).integers(1, 1 << 63, BANDS * ROWS, np.uint64
 
 
 class _WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+    """64-bit hashes of words, computed once for as many as a worker remembers."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -148,13 +149,13 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 def _confirm(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough. Sets of recent texts are remembered for the next pairs."""
-    recent: OrderedDict[int, frozenset] = OrderedDict()
+    recent: OrderedDict[int, np.ndarray] = OrderedDict()
     held = 0
 
-    def full_set(doc: int, text: pa.StringScalar) -> frozenset:
+    def full_set(doc: int, text: pa.StringScalar) -> np.ndarray:
         nonlocal held
         if doc not in recent:
-            recent[doc] = frozenset(shingle_hashes(word_list(text.as_py()), length).tolist())
+            recent[doc] = shingle_hashes(word_list(text.as_py()), length)
             held += len(recent[doc])
             while held > REMEMBERED_SHINGLES and len(recent) > 2:
                 held -= len(recent.popitem(last=False)[1])
@@ -164,7 +165,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         kept = []
         for i, (a, b) in enumerate(zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True)):
             x, y = full_set(a, batch["text_a"][i]), full_set(b, batch["text_b"][i])
-            common = len(x & y)
+            common = len(np.intersect1d(x, y, assume_unique=True))
             kept.append(100 * common >= LEAST_PERCENT * (len(x) + len(y) - common))
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 

@@ -43,7 +43,7 @@ PASSAGE = 6  # words
 SHARPNESS, EPOCHS, BATCH, RATE = 15.0, 20, 128, 0.3
 # Where the sums of squared gradients begin: the higher, the less n-grams move that only a few texts speak for.
 STIFFNESS = 1e-5
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 
 def subwords(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -184,8 +184,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
 
 
-def score_table(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a column ``toxicity`` between 0 and 1."""
+def score_table(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` with the toxicity of its texts, between 0 and 1, in ``column``."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")
@@ -193,7 +193,7 @@ def score_table(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for part in texts:
             yield pd.Series([model.score(text) for text in part], dtype="float64")
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(column, toxicity("text"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
