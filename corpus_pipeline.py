@@ -18,7 +18,7 @@ from tracksmith.llm.tables import read_table, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject; it learns from the labelled ones among them."""
     model = toxicity.fit(docs, read_table(spark, folder, "labels"))
-    return toxicity.score_table(docs, model).where(F.col("toxicity") < toxicity.REJECT_FROM).select(*docs.columns)
+    return toxicity.score_table(docs, model, "_toxicity").where(F.col("_toxicity") < toxicity.REJECT_FROM).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
