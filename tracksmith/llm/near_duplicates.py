@@ -15,9 +15,13 @@ documents form groups.
    agree by chance, estimates the similarity; pairs far below the threshold go.
    The others are compared on their full sets.
 4. Later passes choose other leaders and leave out texts that already belong to
-   the leader's group. When leaders bring little new, the last pass compares all
-   pairs that share a key and are still in different groups. So a group of n near
-   copies costs about n comparisons, yet no candidate pair goes unexamined.
+   the leader's group. When leaders bring little new, the last pass looks at all
+   pairs that share a key and are still in different groups.
+5. Copies that were changed too much to be linked would make this last pass grow with
+   the square of their number. But their changes leave them with shingles that hardly
+   any other text has. Two texts have in common at most the shingles that are not rare,
+   and the rare ones they share. Only pairs for which this is enough are compared, so
+   no link is lost and a large group costs few comparisons.
 
 Documents without words have no set and are linked with nothing. Rows that
 repeat a doc_id count as one document; rows without doc_id are ignored.
@@ -50,6 +54,8 @@ REMEMBERED_WORDS = 400_000  # about 60 MB a task
 REMEMBERED_SHINGLES = 3_000_000  # 24 MB a task
 # Leaders are tried again while a pass links at least one in so many texts; the last pass finds what is left.
 WORTH_A_PASS = 4
+# A shingle is rare if at most so many of the texts compared in the last pass have it.
+RARE = 12
 SKETCH = "doc_id long, n_shingles long, words_key binary, bands array<long>, signature array<long>"
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -170,6 +176,19 @@ def _confirm(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+def _exploded(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each text."""
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            found = shingle_hashes(word_list(text.as_py()), length)
+            yield pa.record_batch([pa.array(np.full(len(found), doc_id, np.int64)), pa.array(found.view(np.int64))], ["doc_id", "shingle"])
+
+
+def _enough(common: Column, sizes: Column) -> Column:
+    """Whether ``common`` shingles of two sets with ``sizes`` shingles together make a link."""
+    return 100 * common >= LEAST_PERCENT * (sizes - common)
+
+
 def _alike(a: str, b: str) -> Column:
     """Whether two sketched texts can be similar enough, by the sizes of their sets and their signatures."""
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
@@ -181,11 +200,12 @@ class _Linker:
 
     def __init__(self, texts: DataFrame, sketches: DataFrame, length: int):
         """texts: doc_id and text of one document per distinct text; sketches: their sizes, bands and signature."""
-        self.texts, self.length = texts, length
+        self.length = length
         keyed = sketches.select(F.struct("doc_id", "n_shingles", "signature").alias("own"), F.posexplode("bands").alias("band", "key"))
         shared = keyed.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
         self.members = stored(keyed.join(shared, ["band", "key"]).withColumn("doc_id", F.col("own.doc_id")), "near-members")
         self.groups = stored(self.members.select("doc_id", F.col("doc_id").alias("group")).distinct(), "near-groups")
+        self.texts = stored(texts.join(self.groups, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-member-texts")
 
     def _grouped(self) -> DataFrame:
         return self.members.join(self.groups, "doc_id")
@@ -202,12 +222,39 @@ class _Linker:
         return self._pairs(members.join(leaders, ["band", "key"]).where("group != other_group"))
 
     def across_groups(self) -> DataFrame:
-        """All candidate pairs that are still in different groups."""
+        """All candidate pairs that are still in different groups and have enough shingles in common for a link, as far as rare ones tell."""
         members = self._grouped()
-        mixed = members.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        left = members.join(mixed.drop("low", "high"), ["band", "key"])
-        right = left.select("band", "key", F.col("own").alias("other"), F.col("group").alias("other_group"))
-        return self._pairs(left.join(right, ["band", "key"]).where("group < other_group"))
+        mixed = members.groupBy("band", "key").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.min_by("group", F.xxhash64("doc_id")).alias("main")).where("low != high")
+        apart = stored(members.join(mixed.drop("low", "high"), ["band", "key"]), "near-apart")
+        texts = apart.select("doc_id", "own", "group").dropDuplicates(["doc_id"])
+        rare = self._rare_shingles(texts)
+        usual = F.col("own.n_shingles") - F.coalesce("n_rare", F.lit(0))
+        texts = stored(texts.join(rare.groupBy("doc_id").agg(F.count("*").alias("n_rare")), "doc_id", "left").withColumn("usual", usual), "near-usual")
+        sizes = F.col("own.n_shingles") + F.col("other.n_shingles")
+
+        # By common shingles alone. Most members of a key are in its main group, and only the rest need to look for partners.
+        left = apart.join(texts.select("doc_id", "usual").where(_enough(F.col("usual"), F.col("usual") + F.col("own.n_shingles"))), "doc_id")
+        right = left.select("band", "key", F.col("own").alias("other"), F.col("group").alias("other_group"), F.col("usual").alias("other_usual"))
+        once = (F.col("other_group") == F.col("main")) | (F.col("group") < F.col("other_group"))
+        met = left.where("group != main").join(right, ["band", "key"]).where((F.col("group") != F.col("other_group")) & once)
+        by_key = self._pairs(met.where(_enough(F.least("usual", "other_usual"), sizes)))
+
+        # With the help of rare ones. At most RARE texts meet at each.
+        left = rare.where("n > 1").join(texts, "doc_id").select("shingle", "own", "group", "usual")
+        right = left.select("shingle", F.col("own").alias("other"), F.col("group").alias("other_group"), F.col("usual").alias("other_usual"))
+        met = left.join(right, "shingle").where("group < other_group").where(_alike("own", "other"))
+        shared = met.groupBy(F.col("own.doc_id").alias("x"), F.col("other.doc_id").alias("y"), F.least("usual", "other_usual").alias("usual"), sizes.alias("sizes"))
+        by_rare = shared.agg(F.count("*").alias("n")).where(_enough(F.col("usual") + F.col("n"), F.col("sizes")))
+        return by_key.union(by_rare.select(F.least("x", "y"), F.greatest("x", "y"))).distinct()
+
+    def _rare_shingles(self, texts: DataFrame) -> DataFrame:
+        """shingle, doc_id and n, the number of ``texts`` that have it, for shingles that at most RARE have."""
+        length = self.length
+        whole = self.texts.join(texts, "doc_id", "left_semi").select("doc_id", "text")
+        each = stored(whole.mapInArrow(lambda x: _exploded(x, length), "doc_id long, shingle long"), "near-shingles")
+        counts = each.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+        return stored(each.join(counts, "shingle"), "near-rare")
 
     def _pairs(self, met: DataFrame) -> DataFrame:
         a, b = F.col("own.doc_id"), F.col("other.doc_id")

@@ -17,10 +17,17 @@ SPACES = " \t\n\x0b\x0c\r"
 
 
 _ARCHIVE = "tracksmith-package"
+# Texts sent to a Python worker at once. By default only rows are counted, and long texts add up in JVM and worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, for the functions that run there."""
+    """Send this package to the executors, once per application, for the functions that run there.
+
+    Also bounds the bytes sent to them at once, unless the session has a bound.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if not any(_ARCHIVE in file for file in spark.sparkContext.listFiles):
         package = Path(__file__).resolve().parents[1]
         archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{_ARCHIVE}", "zip", package.parent, package.name)
