@@ -3,14 +3,16 @@
 Each language is a sample of its text, held as a suffix automaton: a graph in which
 every substring of the sample is a path from the root. A document is parsed against
 each language into phrases, each the longest match that continues from where the last
-ended. The language that needs the fewest phrases per character wins.
+ended. A longer sample has longer matches, about in proportion to its length's
+logarithm, so phrases count that much: the language with the lowest product wins.
 
 The automata are built on the driver from at most ``SAMPLE_CHARACTERS`` characters a
-language, taken from documents outside the held-out quarter, and become tables that
-the executors step through for many texts at once. Long texts are cut into pieces of
+language, taken from anywhere in documents outside the held-out quarter, and become tables that
+the executors step through for many texts at once. The commonest characters are one symbol each there,
+all other characters of the samples a few, so large scripts keep every character apart. Long texts are cut into pieces of
 ``PIECE`` characters for that; each cut costs at most one phrase.
 
-The score is how far the winner is ahead: 1 - phrases of the winner / phrases of the
+The score is how far the winner is ahead: 1 - product of the winner / product of the
 runner-up. Texts without a letter, and null texts, get the language ``und`` and the
 score 0. Ties go to the language that sorts first. If there are no labelled texts,
 all documents are ``und``.
@@ -32,7 +34,8 @@ SAMPLE_CHARACTERS = 30_000
 SAMPLE_DOCUMENTS, FROM_EACH = 100, 2_000
 HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 4, 2
 UNKNOWN = "und"
-SYMBOLS = 64
+# 0 stands for characters of no sample, the last DIGITS symbols write the less common ones.
+SYMBOLS, DIGITS = 64, 24
 PIECE = 512
 
 
@@ -75,27 +78,43 @@ class LanguageModel:
         self.languages = sorted(samples)
         codes = np.concatenate([_codes(samples[x]) for x in self.languages]) if samples else np.zeros(0, np.uint32)
         found, times = np.unique(codes, return_counts=True)
-        self.characters = np.sort(found[np.argsort(-times, kind="stable")[: SYMBOLS - 1]])
-        tables, self.roots = [], []
+        single = SYMBOLS - 1 if len(found) < SYMBOLS else SYMBOLS - 1 - DIGITS
+        self.characters, self.width = found, 1
+        while DIGITS**self.width < len(found) - single:
+            self.width += 1
+        rank = np.empty(len(found), np.int64)
+        rank[np.argsort(-times, kind="stable")] = np.arange(len(found))
+        # A row per character: its symbols, -1 where it has fewer. The last row is for characters of no sample.
+        self.spelling = np.full((len(found) + 1, self.width), -1, np.int16)
+        self.spelling[:, 0] = np.append(rank + 1, 0)
+        for digit in range(self.width):
+            self.spelling[:-1, digit][rank >= single] = SYMBOLS - DIGITS + (rank[rank >= single] - single) // DIGITS**digit % DIGITS
+        tables, self.roots, self.weights = [], [], []
         for language in self.languages:
-            table = suffix_automaton(self.symbols(_codes(samples[language])).tolist())
+            sample = self.symbols(_codes(samples[language]))[0]
+            self.weights.append(np.log(len(sample) + 1))
+            table = suffix_automaton(sample.tolist())
             self.roots.append(sum(map(len, tables)))
             tables.append(np.where(table > 0, table + self.roots[-1], -1).astype(np.int32))
         self.table = np.concatenate(tables).ravel() if tables else None
 
-    def symbols(self, codes: np.ndarray) -> np.ndarray:
-        """1 and up for the commonest characters, 0 for all others."""
+    def symbols(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols that spell some characters, and how many each character has."""
         if not len(self.characters):
-            return np.zeros(len(codes), np.int64)
+            return np.zeros(len(codes), np.int16), np.ones(len(codes), np.int64)
         place = np.minimum(np.searchsorted(self.characters, codes), len(self.characters) - 1)
-        return np.where(self.characters[place] == codes, place + 1, 0)
+        spelled = self.spelling[np.where(self.characters[place] == codes, place, len(self.characters))]
+        used = spelled >= 0
+        return spelled[used], used.sum(axis=1)
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases each (non-empty) text is parsed into, a column per language."""
         codes = [_codes(text) for text in texts]
-        pieces = np.array([-(-len(x) // PIECE) for x in codes])
+        spelled, widths = self.symbols(np.concatenate(codes))
+        sizes = np.add.reduceat(widths, np.cumsum([0, *map(len, codes[:-1])]))
+        pieces = -(-sizes // PIECE)
         lanes = np.full((pieces.sum(), PIECE), -1, np.int16)
-        for symbols, at in zip(np.split(self.symbols(np.concatenate(codes)), np.cumsum([*map(len, codes)])[:-1]), np.cumsum(pieces) - pieces, strict=True):
+        for symbols, at in zip(np.split(spelled, np.cumsum(sizes)[:-1]), np.cumsum(pieces) - pieces, strict=True):
             lanes[at:].reshape(-1)[: len(symbols)] = symbols
         order = np.argsort(-(lanes >= 0).sum(axis=1), kind="stable")  # the longest first: finished pieces drop off the end
         steps = np.ascontiguousarray(lanes[order].T)
@@ -121,7 +140,7 @@ class LanguageModel:
         known = [i for i, text in enumerate(texts) if text and self.languages and any(map(str.isalpha, text))]
         for begin in range(0, len(known), 500):
             part = known[begin : begin + 500]
-            counts = self.phrases([texts[i].lower() for i in part])
+            counts = self.phrases([texts[i].lower() for i in part]) * np.array(self.weights)
             ranked = np.sort(counts, axis=1)
             best = counts.argmin(axis=1)
             for row, i in enumerate(part):
@@ -142,7 +161,9 @@ def fit(docs: DataFrame) -> LanguageModel:
     """Build the automata from a bounded sample of the labelled documents that aren't held out."""
     usable = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & (_remainder() != HELD_OUT_REMAINDER))
     order = Window.partitionBy("lang").orderBy("draw", "doc_id")
-    drawn = usable.select("lang", "doc_id", F.xxhash64("doc_id").alias("draw"), F.substring("text", 1, FROM_EACH).alias("text"))
+    draw = F.xxhash64("doc_id")
+    begin = F.pmod(draw, F.greatest(F.length("text") - FROM_EACH + 1, F.lit(1))).cast("int") + 1
+    drawn = usable.select("lang", "doc_id", draw.alias("draw"), F.substring("text", begin, F.lit(FROM_EACH)).alias("text"))
     rows = drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_DOCUMENTS).orderBy("lang", "rank").collect()
     samples: dict[str, str] = {}
     for row in rows:
