@@ -4,11 +4,11 @@ An item's shingles are its runs of ``SHINGLE`` words in lower case. A document
 holds an item if a window as long as the item has at least 80% weighted similarity
 to it: common over joint shingles, repeats counted.
 
-1. Such a window shares at least one shingle with the item, at a place that says
-   where the window begins. Only those windows are looked at.
+1. Such a window shares at least 80% of the item's shingles, in any order. All windows
+   are looked at in which so many places hold a shingle of the item.
 2. Window and item get a 64-bit SimHash each. Fingerprints that differ in at most
    ``RADIUS`` bits agree in one of ``RADIUS + 1`` blocks at least, so an equality join on
-   size, block and its bits finds all of them. At 80% similarity the distance is
+   item, block and its bits finds all of them. At 80% similarity the distance is
    about 10 bits with a deviation of 3.
 3. The exact similarity of the shingles decides.
 
@@ -71,30 +71,44 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
+def _starts(places: Column, n_words: Column) -> Column:
+    """Where windows of ``n_words`` begin that hold enough of the (sorted) places for LEAST_SIMILARITY."""
+    n_shingles = n_words - SHINGLE + 1
+    least = F.ceil(n_shingles * LEAST_SIMILARITY - 1e-6).cast("int")
+
+    def around(first: Column, i: Column) -> Column:
+        begin = F.greatest(F.lit(0), F.get(places, i + least - 1) - n_shingles + 1)
+        return F.when(begin <= first, F.sequence(begin, first)).otherwise(F.array().cast("array<int>"))
+
+    return F.array_distinct(F.flatten(F.transform(F.slice(places, 1, F.greatest(F.lit(0), F.size(places) - least + 1)), around)))
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per text and item it holds: text_key (digest of the text), item_id, first_word, similarity of the best window."""
     tokens = words(F.lower("text"))
     items = benchmark.select("item_id", F.size(tokens).alias("n_words"), _shingles(tokens).alias("item")).where(F.size("item") > 0)
     items = stored(items.withColumn("item_print", simhash(F.col("item"))), "benchmark-items")
-    places = items.select("item_id", "n_words", F.posexplode("item").alias("item_place", "shingle"))
+    places = items.select("item_id", "n_words", F.explode(F.array_distinct("item")).alias("shingle"))
     if places.count() <= MOST_SENT_SHINGLES:
         places = F.broadcast(places)
 
     keyed = docs.select(_digest(F.col("text")).alias("text_key"), _shingles(tokens).alias("all"))
     hits = keyed.select("text_key", F.posexplode("all").alias("place", "shingle")).join(places, "shingle")
-    start = F.greatest(F.lit(0), F.col("place") - F.col("item_place"))
-    windows = stored(hits.groupBy("text_key").agg(F.collect_set(F.struct(start.alias("start"), "n_words")).alias("windows")), "benchmark-windows")
+    shared = hits.groupBy("text_key", "item_id", "n_words").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    shared = shared.withColumn("starts", _starts(F.col("places"), F.col("n_words"))).where(F.size("starts") > 0)
+    each = F.transform("starts", lambda start: F.struct(start.alias("start"), "n_words", "item_id"))
+    windows = stored(shared.groupBy("text_key").agg(F.flatten(F.collect_list(each)).alias("windows")), "benchmark-windows")
 
     texts = docs.select(_digest(F.col("text")).alias("text_key"), "text").join(windows, "text_key")
     cut = F.transform("windows", lambda w: F.struct(
-        w.start.alias("start"), w.n_words.alias("n_words"),
+        w.start.alias("start"), w.n_words.alias("n_words"), w.item_id.alias("item_id"),
         F.slice("all", F.least(w.start, F.greatest(F.lit(0), F.size("all") - w.n_words + SHINGLE - 1)) + 1, w.n_words - SHINGLE + 1).alias("window")))
     found = texts.select("text_key", "windows", _shingles(tokens).alias("all")).select("text_key", F.inline(cut)).distinct()
     prints = stored(found.withColumn("window_print", simhash(F.col("window"))), "benchmark-prints")
 
     left = prints.select("*", F.posexplode(_blocks(F.col("window_print"))).alias("block", "bits"))
-    right = items.select("*", F.posexplode(_blocks(F.col("item_print"))).alias("block", "bits"))
-    near = left.join(right, ["n_words", "block", "bits"]).where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    right = items.drop("n_words").select("*", F.posexplode(_blocks(F.col("item_print"))).alias("block", "bits"))
+    near = left.join(right, ["item_id", "block", "bits"]).where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     pairs = near.dropDuplicates(["text_key", "start", "item_id"]).withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
     best = pairs.where(F.col("similarity") >= LEAST_SIMILARITY).groupBy("text_key", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best"))
