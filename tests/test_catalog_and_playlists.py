@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import plistlib
+import tracemalloc
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tracksmith.sources.catalog import catalog_csv_round_trip
 from tracksmith.operators.playlists import dropped_entries
 from tracksmith.plans import jobs, reports
 from tracksmith.schemas import TRACK_COLUMNS
+from tracksmith.sources import playlists
 from tracksmith.sources.playlists import parse_playlist, parse_playlist_files, read_playlist_order
 
 
@@ -112,3 +115,15 @@ def test_dropped_entries_are_those_of_the_audit(spark, tiny):
     dropped = Counter((r.library_id, r.path) for r in jobs.dropped_playlist_entries(spark, tiny).collect())
     audited = {(r.library_id, r.path): r.dropped_entries for r in reports.playlist_match_audit(spark, tiny).collect() if r.dropped_entries}
     assert dropped and dropped == audited
+
+
+def test_contents_of_a_batch_are_not_copied_together():
+    """200 made-up files of 500 kB arrive at once; Python holds only a few of them."""
+    n, content = 200, b"<plist>" + b" " * 500_000
+    batch = pa.RecordBatch.from_pydict({"library_id": [1] * n, "path": [f"{i}.xml" for i in range(n)], "content": [content] * n})
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in playlists._parse_batches(iter([batch])))
+        assert rows == n and tracemalloc.get_traced_memory()[1] < 10 * len(content)
+    finally:
+        tracemalloc.stop()
