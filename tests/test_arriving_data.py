@@ -90,6 +90,7 @@ def test_catalog_copy_stopped_half_way_is_made_again(spark, tmp_path):
 def test_streams_parse_a_record_once(spark, tiny):
     """No filter on a parsed value moves down to the records, where it would parse them a second time."""
     tables = Tables(spark, tiny)
-    for found in (S._newest_per_key(tables.library_records),):
+    known = tables.credit_catalog.select("credit")
+    for found in (S._newest_per_key(tables.library_records), S._unseen_credits(tables.library_records, known, None)):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert not [line for line in plan.splitlines() if "Filter" in line and "map_from_entries" in line]
