@@ -12,6 +12,8 @@ to it: common over joint shingles, repeats counted.
    about 10 bits with a deviation of 3.
 3. The exact similarity of the shingles decides.
 
+Only texts with such windows are moved between executors; all others are read where they are.
+
 Documents are identified by their text's digest while they are searched, so null
 or repeated doc_ids don't matter and copies share their windows. Items of fewer
 than ``SHINGLE`` words have no shingle and match nothing, as do null and blank texts.
@@ -30,6 +32,8 @@ LEAST_SIMILARITY = 0.8
 RADIUS = 19
 # Up to so many benchmark shingles (40 bytes each) are sent to all executors; more are joined by a shuffle.
 MOST_SENT_SHINGLES = 500_000
+# Up to so many digests of texts (about 100 bytes each) are sent to all executors to choose texts where they are.
+MOST_SENT_KEYS = 1_000_000
 
 
 def _shingles(tokens: Column) -> Column:
@@ -83,6 +87,17 @@ def _starts(places: Column, n_words: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.slice(places, 1, F.greatest(F.lit(0), F.size(places) - least + 1)), around)))
 
 
+def _sent(keys: DataFrame) -> DataFrame:
+    """Stored digests, to be sent to all executors unless there are too many, so that a join moves no other texts."""
+    return F.broadcast(keys) if keys.count() <= MOST_SENT_KEYS else keys
+
+
+def texts_with_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """text_key, text and windows of the documents whose text_key is in ``windows`` (stored, one row per text_key)."""
+    texts = docs.select(_digest(F.col("text")).alias("text_key"), "text")
+    return texts.join(_sent(windows.select("text_key")), "text_key", "left_semi").join(windows, "text_key")
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per text and item it holds: text_key (digest of the text), item_id, first_word, similarity of the best window."""
     tokens = words(F.lower("text"))
@@ -99,11 +114,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     each = F.transform("starts", lambda start: F.struct(start.alias("start"), "n_words", "item_id"))
     windows = stored(shared.groupBy("text_key").agg(F.flatten(F.collect_list(each)).alias("windows")), "benchmark-windows")
 
-    texts = docs.select(_digest(F.col("text")).alias("text_key"), "text").join(windows, "text_key")
     cut = F.transform("windows", lambda w: F.struct(
         w.start.alias("start"), w.n_words.alias("n_words"), w.item_id.alias("item_id"),
         F.slice("all", F.least(w.start, F.greatest(F.lit(0), F.size("all") - w.n_words + SHINGLE - 1)) + 1, w.n_words - SHINGLE + 1).alias("window")))
-    found = texts.select("text_key", "windows", _shingles(tokens).alias("all")).select("text_key", F.inline(cut)).distinct()
+    found = texts_with_windows(docs, windows).select("text_key", "windows", _shingles(tokens).alias("all")).select("text_key", F.inline(cut)).distinct()
     prints = stored(found.withColumn("window_print", simhash(F.col("window"))), "benchmark-prints")
 
     left = prints.select("*", F.posexplode(_blocks(F.col("window_print"))).alias("block", "bits"))
@@ -124,5 +138,5 @@ def find_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_table(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    found = find_items(docs, benchmark).select("text_key").distinct()
+    found = _sent(find_items(docs, benchmark).select("text_key").distinct())
     return docs.withColumn("_key", _digest(F.col("text"))).join(found, F.col("_key") == found.text_key, "left_anti").drop("_key")
