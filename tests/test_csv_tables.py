@@ -29,6 +29,16 @@ def test_report_round_trip(spark, small, tmp_path):
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, top.collect()))
 
 
+def test_one_task_never_has_to_read_a_large_report(spark, tmp_path):
+    """A report written by one task has several files, each with a header."""
+    table = spark.range(0, 250_000, 1, 1).withColumnRenamed("id", "track_id")
+    export_csv(table, str(tmp_path / "report"))
+    sizes = [len(file.read_text(encoding="utf-8").splitlines()) - 1 for file in (tmp_path / "report").glob("*.csv")]
+    assert sum(sizes) == 250_000 and max(sizes) <= 100_000
+    back = read_csv_table(spark, str(tmp_path / "report"), table.schema)
+    assert back.count() == back.distinct().count() == 250_000
+
+
 def test_integer_text_forms(spark, tmp_path):
     # Made-up report cells: an integer written with a trailing '.0' and a colour that looks numeric.
     path = tmp_path / "cells.csv"
